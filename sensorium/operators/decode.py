@@ -23,23 +23,23 @@ from sensorium.schemas import EVENT_FIELDS, RESULT_FIELDS
 
 # Name of the column that receives the text of a value that is not one JSON
 # object; chosen so that no message field can collide with it.
-_UNPARSED = "__sensorium_unparsed__"
-_RAW_EVENT = ", ".join(f"{f} STRING" for f in EVENT_FIELDS) + f", {_UNPARSED} STRING"
+UNPARSED = "__sensorium_unparsed__"
+_RAW_EVENT = ", ".join(f"{f} STRING" for f in EVENT_FIELDS) + f", {UNPARSED} STRING"
 _INTEGER_FIELDS = {"device_id": "int", "type_id": "int", "event_time": "bigint"}
 _DECIMAL_FIELDS = ("temperature", "humidity")
 
 
-def _raw_fields(value: Column) -> Column:
-    return F.from_json(value, _RAW_EVENT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED})
+def raw_event_fields(value: Column) -> Column:
+    return F.from_json(value, _RAW_EVENT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNPARSED})
 
 
 def decoded_event_columns(value_col: str = "value", raw_col: str = "_raw") -> list[Column]:
     """``ok`` and the five typed reading fields, from a column of raw fields.
 
-    Expects ``raw_col`` to hold :func:`_raw_fields` of the value.
+    Expects ``raw_col`` to hold :func:`raw_event_fields` of the value.
     """
     raw = F.col(raw_col)
-    ok = raw.isNotNull() & raw[_UNPARSED].isNull()
+    ok = raw.isNotNull() & raw[UNPARSED].isNull()
     cols = [ok.alias("ok")]
     for name in EVENT_FIELDS:
         if name in _INTEGER_FIELDS:
@@ -56,7 +56,7 @@ def with_decoded_events(records: DataFrame, value_col: str = "value") -> DataFra
     Filter on ``ok`` with :func:`readings`, which parses each value only once.
     """
     keep = [F.col(c) for c in records.columns]
-    staged = records.select(*keep, _raw_fields(F.col(value_col)).alias("_raw"))
+    staged = records.select(*keep, raw_event_fields(F.col(value_col)).alias("_raw"))
     return staged.select(*keep, *decoded_event_columns(value_col, "_raw"))
 
 
@@ -77,12 +77,18 @@ def readings(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     a second time (and, below a repartition, in the scan's few tasks).
     """
     keys = ["kafka_partition", "kafka_offset", *extra]
-    staged = records.select(*keys, _raw_fields(F.col("value")).alias("_raw"))
+    staged = records.select(*keys, raw_event_fields(F.col("value")).alias("_raw"))
     decoded = staged.select(*keys, *decoded_event_columns("value", "_raw"))
     row = F.struct(*[F.col(k) for k in [*keys, *EVENT_FIELDS]])
     return decoded.select(F.inline(F.filter(F.array(row), lambda _: F.col("ok"))))
 
 
+def objects_only(records: DataFrame, value_col: str = "value") -> DataFrame:
+    """The records whose value is one JSON object, with their own columns only."""
+    raw = raw_event_fields(F.col(value_col))
+    return records.where(raw.isNotNull() & raw[UNPARSED].isNull())
+
+
 def require_objects(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Decoded records, failing the run on the first value that is not one JSON object.
 

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from sensorium.functions.timefns import DAY_MS, HOUR_MS, MINUTE_MS, utc_date_of_ms
 from sensorium.operators import windows
+from sensorium.functions.timefns import ms_to_timestamp
 from sensorium.operators.enrich import known_types, prepare_lookup
+from sensorium.operators.enrich import lookup_join as enrich_lookup_join
+from sensorium.operators.window_functions import SUMMARY_ROW_SCHEMA, summary_row
 from sensorium.operators.median import exact_medians
 from sensorium.plans import reference_sql as R
 from sensorium.plans.readings import decoded_readings
@@ -161,3 +164,23 @@ SELECT type_id, count(*) AS n_readings,
 FROM readings r JOIN dim d ON r.type_id = d.id
 GROUP BY type_id
 """
+
+
+def window_function_custom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user function applied to all rows of each (minute, type) window.
+
+    The function here is :func:`sensorium.operators.window_functions.summary_row`,
+    the published summary written as whole-window code; any function of the
+    same shape can be passed to :func:`sensorium.operators.windows.apply_window_function`.
+    """
+    readings, dim = _inputs(spark, data_dir)
+    enriched = enrich_lookup_join(readings, dim)
+    out = windows.apply_window_function(enriched, MINUTE_MS, "type_id", summary_row, SUMMARY_ROW_SCHEMA)
+    return out.select(
+        ms_to_timestamp("window_start_ms").alias("window_start"),
+        "type_id",
+        "window_time",
+        "type_name",
+        "avg_temperature",
+        "median_humidity",
+    )

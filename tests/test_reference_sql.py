@@ -2,7 +2,11 @@
 
 import pytest
 
+from sensorium.plans import dimension as DM
+from sensorium.plans import lateness as LT
+from sensorium.plans import quality as QA
 from sensorium.plans import readings as RD
+from sensorium.plans import results as RS
 from sensorium.plans import summaries as SM
 from tests.support import assert_same_rows, data_dir, run_sql
 
@@ -28,6 +32,25 @@ CASES = [
     (RD.enriched_readings_sql, RD.ENRICHED_READINGS_SQL, ["kafka_partition", "kafka_offset"], None),
     (RD.enriched_after_merge, RD.ENRICHED_AFTER_MERGE_SQL, ["kafka_partition", "kafka_offset"], None),
     (RD.enriched_as_of_arrival, RD.ENRICHED_AS_OF_ARRIVAL_SQL, ["kafka_partition", "kafka_offset"], None),
+    (SM.window_function_custom, SM.MINUTE_TYPE_SUMMARY_SQL, ["window_start", "type_id"], ROUNDED),
+    (QA.event_contract_audit, QA.EVENT_CONTRACT_AUDIT_SQL, ["kafka_partition", "kafka_offset"], None),
+    (QA.event_contract_violation_counts, QA.EVENT_CONTRACT_VIOLATION_COUNTS_SQL, ["rule"], None),
+    (QA.type_coverage, QA.TYPE_COVERAGE_SQL, ["type_id"], None),
+    (QA.unmatched_readings, QA.UNMATCHED_READINGS_SQL, ["type_id"], None),
+    (QA.duplicate_sensor_messages, QA.DUPLICATE_SENSOR_MESSAGES_SQL, ["first_partition", "first_offset"], None),
+    (QA.ingest_delay_summary, QA.INGEST_DELAY_SUMMARY_SQL, ["type_id", "day"], None),
+    (RS.decode_aggregate_messages, RS.DECODE_AGGREGATE_MESSAGES_SQL, ["kafka_partition", "kafka_offset"], None),
+    (RS.aggregate_window_start, RS.AGGREGATE_WINDOW_START_SQL, ["kafka_partition", "kafka_offset"], None),
+    (RS.dedupe_aggregate_messages, RS.DEDUPE_AGGREGATE_MESSAGES_SQL, ["kafka_partition", "kafka_offset"], None),
+    (RS.published_gaps, RS.PUBLISHED_GAPS_SQL, ["type_name", "gap_start"], None),
+    (RS.published_aggregate_report, RS.PUBLISHED_AGGREGATE_REPORT_SQL, ["kafka_partition", "kafka_offset"], None),
+    (DM.device_type_load_violations, DM.DEVICE_TYPE_LOAD_VIOLATIONS_SQL, ["load_id", "rule"], None),
+    (DM.device_types_init, DM.DEVICE_TYPES_INIT_SQL, ["id"], None),
+    (DM.device_types_merge_by_batch, DM.DEVICE_TYPES_MERGE_BY_BATCH_SQL, ["batch", "id"], None),
+    (LT.late_readings, LT.LATE_READINGS_SQL, ["kafka_partition", "kafka_offset"], None),
+    (LT.late_counts_by_window, LT.LATE_COUNTS_BY_WINDOW_SQL, ["window_start", "type_id"], None),
+    (LT.watermark_progress, LT.WATERMARK_PROGRESS_SQL, ["arrival_minute"], None),
+    (LT.minute_type_summary_arrival_order, LT.MINUTE_TYPE_SUMMARY_ARRIVAL_ORDER_SQL, ["window_start", "type_id"], ROUNDED),
 ]
 
 
