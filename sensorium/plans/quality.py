@@ -50,7 +50,7 @@ _KINDS = f"""
 WITH {R.DECODED_MESSAGES_CTE},
 k AS (
   SELECT d.*,
-         json_keys(value) AS keys,
+         json_keys(CASE WHEN ok THEN value END) AS keys,
          json_type(j_type_id) IN ('BIGINT', 'UBIGINT') AS type_is_int,
          json_type(j_event_time) IN ('BIGINT', 'UBIGINT') AS time_is_int,
          CASE WHEN json_type(j_temperature) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(j_temperature AS DOUBLE) END AS t_num,
