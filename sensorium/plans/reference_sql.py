@@ -114,3 +114,18 @@ SELECT {ts_sql('ws')} AS window_start,
 FROM w
 GROUP BY ws, device_id
 """
+
+
+def closed_windows_sql(base_sql: str, size_ms: int, delay_ms: int = 5_000, by_device: bool = False) -> str:
+    """Rows of ``base_sql`` whose window has closed under a watermark trailing by ``delay_ms``.
+
+    A window closes once its start plus ``size_ms + delay_ms`` is at most the
+    greatest event time of the readings the stream aggregates: those joined with
+    the dimension, or for per-device summaries those with a device id.
+    """
+    scope = "r.device_id IS NOT NULL" if by_device else "r.type_id IN (SELECT id FROM dim)"
+    return f"""
+SELECT s.* FROM ({base_sql}) s,
+  (WITH {DECODED_MESSAGES_CTE} SELECT max(r.event_time) AS m FROM readings r WHERE {scope}) mx
+WHERE epoch_ms(s.window_start) + {int(size_ms) + int(delay_ms)} <= mx.m
+"""

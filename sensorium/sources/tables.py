@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.session import spread
+from sensorium.sources.files import read_record_stream
 
 SENSOR_MESSAGES = "sensor_messages"
 DEVICE_TYPES = "device_types"
@@ -26,6 +27,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A glob naming exactly the table, for the file stream source.
+
+    The stream source lists a folder; a one-alternative glob matches the table
+    whether it is stored as a single file or as a folder of files.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
+def read_table_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A table as a stream: each of its files is delivered once, in one or more micro-batches.
+
+    The schema is taken from the stored files (footers only); a stream source
+    needs it declared. Without ``files_per_batch`` the content present at start
+    arrives in one micro-batch.
+    """
+    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    return read_record_stream(spark, stream_path(data_dir, name), schema, files_per_batch)
+
+
 def sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the event topic: kafka_partition, kafka_offset, kafka_ts, kafka_key, value.
 
@@ -35,6 +58,11 @@ def sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, SENSOR_MESSAGES), ["kafka_partition", "kafka_offset"])
 
 
+def sensor_messages_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The event topic's stored records as a stream (same columns as :func:`sensor_messages`)."""
+    return read_table_stream(spark, data_dir, SENSOR_MESSAGES, files_per_batch)
+
+
 def aggregate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the result topic: kafka_partition, kafka_offset, kafka_ts, value."""
     return read_table(spark, data_dir, AGGREGATE_MESSAGES)
