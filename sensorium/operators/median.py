@@ -41,6 +41,26 @@ def _percentile_median(value: Column, count: Column) -> Column:
     return F.call_function("percentile", value, F.lit(0.5), count)
 
 
+def join_on_keys(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner", broadcast_right: bool = False
+) -> DataFrame:
+    """Equi-join on ``keys`` in which NULL keys match each other, as grouping treats them.
+
+    Spark still plans a hash join (null-safe equality becomes a key plus a
+    null flag). The key columns appear once, from ``left``.
+    """
+    renamed = right.select(
+        *[F.col(k).alias(f"_right_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+    )
+    if broadcast_right:
+        renamed = F.broadcast(renamed)
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys])
+    joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    return joined.drop(*[f"_right_{k}" for k in keys])
+
+
 def large_groups(
     counts: DataFrame,
     keys: list[str],
@@ -49,8 +69,8 @@ def large_groups(
 ) -> DataFrame | None:
     """Keys of groups with more than ``max_distinct`` rows in the value-count table.
 
-    Returns a small DataFrame of keys (possibly empty), or None when more than
-    ``max_groups`` groups qualify.
+    Returns a small DataFrame of keys, None when no group qualifies, or
+    ``ALL_LARGE`` when more than ``max_groups`` groups qualify.
     """
     found = (
         counts.groupBy(*keys)
@@ -60,12 +80,18 @@ def large_groups(
         .limit(max_groups + 1)
         .collect()
     )
-    if len(found) > max_groups:
+    if not found:
         return None
+    if len(found) > max_groups:
+        return ALL_LARGE
     schema = counts.select(*keys).schema
     return counts.sparkSession.createDataFrame([tuple(r) for r in found], schema)
 
 
+# Marker returned by :func:`large_groups` when too many groups are large to list.
+ALL_LARGE = "all"
+
+
 def ranked_medians(
     counts: DataFrame, keys: list[str], value: str, count: str, few_groups: bool = False
 ) -> DataFrame:
@@ -100,12 +126,11 @@ def ranked_medians(
         .where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_tot")))
         .select("_pid", *keys, "_k", "_before")
     )
-    if few_groups:
-        targets = F.broadcast(targets)
-    hit = ranged.join(targets.select("_pid", *keys).distinct(), ["_pid", *keys], "left_semi")
+    pid_keys = ["_pid", *keys]
+    hit = join_on_keys(ranged, targets.select(*pid_keys).distinct(), pid_keys, "left_semi", few_groups)
     within = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     hit = hit.withColumn("_cum", F.sum(count).over(within))
-    picked = hit.join(targets, ["_pid", *keys]).where(
+    picked = join_on_keys(hit, targets, pid_keys, "inner", few_groups).where(
         (F.col("_before") + F.col("_cum") - F.col(count) < F.col("_k"))
         & (F.col("_k") <= F.col("_before") + F.col("_cum"))
     )
@@ -114,14 +139,16 @@ def ranked_medians(
     )
 
 
-def _split(df: DataFrame, keys: list[str], large: DataFrame | None):
+def _split(df: DataFrame, keys: list[str], large):
     """(rows of small groups, rows of large groups); None halves are empty."""
     if large is None:
-        return None, df
-    if not large.take(1):
         return df, None
-    b = F.broadcast(large)
-    return df.join(b, keys, "left_anti"), df.join(b, keys, "left_semi")
+    if large is ALL_LARGE:
+        return None, df
+    return (
+        join_on_keys(df, large, keys, "left_anti", broadcast_right=True),
+        join_on_keys(df, large, keys, "left_semi", broadcast_right=True),
+    )
 
 
 def exact_medians(
@@ -152,7 +179,7 @@ def exact_medians(
     def ranked(vc: DataFrame, few: bool = False) -> DataFrame:
         rows = vc.groupBy(*mkeys).agg(F.sum("_c").alias("_rows"))
         med = ranked_medians(vc.where(F.col("_v").isNotNull()), mkeys, "_v", "_c", few)
-        return rows.join(med, mkeys, "left")
+        return join_on_keys(rows, med, mkeys, "left")
 
     if strategy == "grouped":
         per_measure = grouped(counts)
@@ -166,7 +193,7 @@ def exact_medians(
         if small_vc is not None:
             parts.append(grouped(small_vc))
         if large_vc is not None:
-            parts.append(ranked(large_vc, large is not None))
+            parts.append(ranked(large_vc, large is not ALL_LARGE))
         per_measure = reduce(DataFrame.unionByName, parts)
 
     return per_measure.groupBy(*keys).agg(
@@ -209,7 +236,7 @@ def mean_and_median(
         )
         if agg_median is None:
             return sums
-        return sums.join(agg_median.withColumnRenamed("_median", f"median_{v}"), keys, "left")
+        return join_on_keys(sums, agg_median.withColumnRenamed("_median", f"median_{v}"), keys, "left")
 
     def ranked(vc: DataFrame, few: bool = False) -> DataFrame:
         med = ranked_medians(
@@ -229,7 +256,7 @@ def mean_and_median(
         if small_vc is not None:
             parts.append(finish(None, small_vc))
         if large_vc is not None:
-            parts.append(ranked(large_vc, large is not None))
+            parts.append(ranked(large_vc, large is not ALL_LARGE))
         out = reduce(DataFrame.unionByName, parts)
     n_v = f"n_{v}"
     return out.withColumn(n_v, F.coalesce(F.col(n_v), F.lit(0).cast("long")))
