@@ -29,6 +29,18 @@ _INTEGER_FIELDS = {"device_id": "int", "type_id": "int", "event_time": "bigint"}
 _DECIMAL_FIELDS = ("temperature", "humidity")
 
 
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``df`` meeting ``condition``, evaluated where ``df`` computes its columns.
+
+    Written as zero or one generated row per input row rather than as a filter:
+    the optimizer pushes a plain filter below projections and repartitions, so a
+    condition on decoded fields would parse each value a second time, and below
+    a repartition in the scan's few tasks.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.select(F.inline(F.filter(F.array(row), lambda _: condition)))
+
+
 def raw_event_fields(value: Column) -> Column:
     return F.from_json(value, _RAW_EVENT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNPARSED})
 
@@ -71,22 +83,19 @@ def readings(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
     Columns: kafka_partition, kafka_offset, ``extra`` record columns, the five fields.
 
-    The value is parsed once per record. Keeping only ok records is expressed as
-    generating zero or one row per record rather than as a filter, because the
-    optimizer would push such a filter below the projection and parse the JSON
-    a second time (and, below a repartition, in the scan's few tasks).
+    The value is parsed once per record (see :func:`rows_where`).
     """
     keys = ["kafka_partition", "kafka_offset", *extra]
     staged = records.select(*keys, raw_event_fields(F.col("value")).alias("_raw"))
     decoded = staged.select(*keys, *decoded_event_columns("value", "_raw"))
-    row = F.struct(*[F.col(k) for k in [*keys, *EVENT_FIELDS]])
-    return decoded.select(F.inline(F.filter(F.array(row), lambda _: F.col("ok"))))
+    return rows_where(decoded, F.col("ok")).drop("ok")
 
 
 def objects_only(records: DataFrame, value_col: str = "value") -> DataFrame:
     """The records whose value is one JSON object, with their own columns only."""
-    raw = raw_event_fields(F.col(value_col))
-    return records.where(raw.isNotNull() & raw[UNPARSED].isNull())
+    staged = records.select("*", raw_event_fields(F.col(value_col)).alias("_raw"))
+    raw = F.col("_raw")
+    return rows_where(staged, raw.isNotNull() & raw[UNPARSED].isNull()).drop("_raw")
 
 
 def require_objects(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -122,7 +131,7 @@ def quarantine_reason(value: Column) -> Column:
 def quarantined(records: DataFrame) -> DataFrame:
     """The records whose value is not one JSON object, with the reason, value and kafka_ts kept."""
     decoded = with_decoded_events(records.select("kafka_partition", "kafka_offset", "kafka_ts", "value"))
-    return decoded.where(~F.col("ok")).select(
+    return rows_where(decoded, ~F.col("ok")).select(
         "kafka_partition",
         "kafka_offset",
         "kafka_ts",
@@ -137,7 +146,7 @@ def field_kinds(records: DataFrame) -> DataFrame:
     Adds ``<field>_kind`` (missing, null, integer, number, string, other) next to
     the decoded fields; kinds come from the value parsed as a VARIANT.
     """
-    decoded = with_decoded_events(records.select("kafka_partition", "kafka_offset", "value")).where("ok")
+    decoded = rows_where(with_decoded_events(records.select("kafka_partition", "kafka_offset", "value")), F.col("ok"))
     v = F.try_parse_json(F.col("value"))
     staged = decoded.select("*", v.alias("_v"))
     kinds = [json_kind(variant_field("_v", name)).alias(f"{name}_kind") for name in EVENT_FIELDS]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorium.functions.formatting import report_line
 from sensorium.functions.timefns import DAY_MS, MINUTE_MS, epoch_ms, floor_ms, utc_date_of_timestamp
-from sensorium.operators.decode import decode_result_values, objects_only
+from sensorium.operators.decode import decode_result_values, objects_only, rows_where
 
 # Zone of the published labels, as a fixed offset in milliseconds (UTC+03:00).
 PUBLISHED_OFFSET_MS = 3 * 3_600_000
@@ -75,7 +75,7 @@ def results_with_window_start(records: DataFrame) -> DataFrame:
     Columns: kafka_partition, kafka_offset, kafka_ts, value, window_start and the four fields.
     """
     decoded = decode_result_values(records.select("kafka_partition", "kafka_offset", "kafka_ts", "value"))
-    valid = decoded.where(F.col("ok") & F.col("window_time").rlike(LABEL_PATTERN))
+    valid = rows_where(decoded, F.col("ok") & F.col("window_time").rlike(LABEL_PATTERN))
     return valid.select(
         "kafka_partition",
         "kafka_offset",
@@ -118,35 +118,33 @@ def first_deliveries(results: DataFrame) -> DataFrame:
 def minute_gaps(results: DataFrame, key: str = "type_name", time_col: str = "window_start") -> DataFrame:
     """Maximal runs of minutes without a result, per key, between its first and last result.
 
-    Gaps inside a UTC day come from each minute's predecessor within that day;
+    One aggregation per (key, UTC day) gathers the day's distinct minutes in
+    order, at most 1,440 values however many results a key has, combined
+    map-side. Gaps inside a day come from neighbouring minutes of that list;
     gaps across days from each day's first minute and the previous non-empty
-    day's last minute. Each window function therefore sees at most one day of
-    minutes, or one row per day, whatever the volume.
+    day's last minute, a window over one row per day. The input is read once.
     """
-    minutes = (
+    ms = epoch_ms(time_col)
+    days = (
         results.where(F.col(key).isNotNull())
-        .select(key, epoch_ms(time_col).alias("_ms"))
-        .distinct()
-        .withColumn("_day", floor_ms("_ms", DAY_MS))
+        .select(key, ms.alias("_ms"), floor_ms(ms, DAY_MS).alias("_day"))
+        .groupBy(key, "_day")
+        .agg(F.array_sort(F.collect_set("_ms")).alias("_mins"))
     )
-    in_day = Window.partitionBy(key, "_day").orderBy("_ms")
-    inner = (
-        minutes.withColumn("_prev", F.lag("_ms").over(in_day))
-        .where(F.col("_prev").isNotNull() & (F.col("_ms") - F.col("_prev") > MINUTE_MS))
-        .select(key, (F.col("_prev") + MINUTE_MS).alias("_start"), ((F.col("_ms") - F.col("_prev")) / MINUTE_MS - 1).cast("long").alias("n_minutes"))
-    )
-    days = minutes.groupBy(key, "_day").agg(F.min("_ms").alias("_first"), F.max("_ms").alias("_last"))
-    by_day = Window.partitionBy(key).orderBy("_day")
-    across = (
-        days.withColumn("_prev_last", F.lag("_last").over(by_day))
-        .where(F.col("_prev_last").isNotNull() & (F.col("_first") - F.col("_prev_last") > MINUTE_MS))
-        .select(
-            key,
-            (F.col("_prev_last") + MINUTE_MS).alias("_start"),
-            ((F.col("_first") - F.col("_prev_last")) / MINUTE_MS - 1).cast("long").alias("n_minutes"),
+    mins = F.col("_mins")
+
+    def gap(prev: F.Column, nxt: F.Column) -> F.Column:
+        return F.struct(
+            (prev + MINUTE_MS).alias("_start"), ((nxt - prev) / MINUTE_MS - 1).cast("long").alias("n_minutes")
         )
-    )
-    gaps = inner.unionByName(across)
+
+    # Each minute after the first paired with the one before it (element_at is 1-based).
+    inside = F.transform(F.slice(mins, 2, F.size(mins)), lambda m, i: gap(F.element_at(mins, i + 1), m))
+    prev_last = F.lag(F.element_at(mins, -1)).over(Window.partitionBy(key).orderBy("_day"))
+    across = F.array(gap(F.col("_prev_last"), F.element_at(mins, 1)))
+    candidates = days.withColumn("_prev_last", prev_last).select(key, F.concat(inside, across).alias("_gaps"))
+    # Adjacent minutes give empty runs and a key's first day has no predecessor (NULL).
+    gaps = candidates.select(key, F.inline("_gaps")).where(F.col("n_minutes") > 0)
     return gaps.select(key, F.timestamp_millis("_start").alias("gap_start"), "n_minutes")
 
 

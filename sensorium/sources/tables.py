@@ -64,8 +64,12 @@ def sensor_messages_stream(spark: SparkSession, data_dir: str, files_per_batch:
 
 
 def aggregate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the result topic: kafka_partition, kafka_offset, kafka_ts, value."""
-    return read_table(spark, data_dir, AGGREGATE_MESSAGES)
+    """Records of the result topic: kafka_partition, kafka_offset, kafka_ts, value.
+
+    Spread over all cores like :func:`sensor_messages`, since every job on
+    the result topic starts by parsing its JSON values.
+    """
+    return spread(read_table(spark, data_dir, AGGREGATE_MESSAGES), ["kafka_partition", "kafka_offset"])
 
 
 def device_types(spark: SparkSession, data_dir: str) -> DataFrame:
