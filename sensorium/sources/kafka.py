@@ -28,6 +28,7 @@ def source_options(
     starting_offsets: str = "latest",
     starting_timestamp_ms: int | None = None,
     group_id: str | None = None,
+    min_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> dict[str, str]:
     """Options of a Kafka source.
@@ -35,7 +36,9 @@ def source_options(
     ``starting_offsets`` is ``latest`` for the streaming job (earlier messages
     are skipped) and ``earliest`` for consumers replaying a topic.
     ``starting_timestamp_ms`` starts every partition at its first record
-    appended at or after that instant instead.
+    appended at or after that instant instead. ``min_partitions`` splits large
+    offset ranges into at least that many tasks, so decoding uses every core
+    when the topic has fewer partitions than the cluster has cores.
     """
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic}
     if starting_timestamp_ms is not None:
@@ -44,6 +47,8 @@ def source_options(
         opts["startingOffsets"] = starting_offsets
     if group_id:
         opts["kafka.group.id"] = group_id
+    if min_partitions:
+        opts["minPartitions"] = str(int(min_partitions))
     opts.update(extra or {})
     return opts
 
