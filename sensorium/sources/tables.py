@@ -59,8 +59,17 @@ def sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_messages_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The event topic's stored records as a stream (same columns as :func:`sensor_messages`)."""
-    return read_table_stream(spark, data_dir, SENSOR_MESSAGES, files_per_batch)
+    """The event topic's stored records as a stream (same columns as :func:`sensor_messages`).
+
+    The file source gives one task per file, so when the stored topic has fewer
+    splits than cores the stream is hash-partitioned on (kafka_partition,
+    kafka_offset) as the batch reader does; a folder of many files is left as is.
+    """
+    stream = read_table_stream(spark, data_dir, SENSOR_MESSAGES, files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    if read_table(spark, data_dir, SENSOR_MESSAGES).rdd.getNumPartitions() >= cores:
+        return stream
+    return stream.repartition(cores, "kafka_partition", "kafka_offset")
 
 
 def aggregate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
