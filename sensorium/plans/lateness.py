@@ -11,23 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.functions.timefns import MINUTE_MS
-from sensorium.operators import lateness, windows
+from sensorium.operators import decode, lateness, windows
 from sensorium.operators.enrich import known_types, prepare_lookup
 from sensorium.plans import reference_sql as R
-from sensorium.plans.readings import decoded_readings
 from sensorium.sources import tables
 
 
+ARRIVAL_CHUNK = "arrival_chunk"
+
+
 def joined_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joined readings with their arrival time."""
-    readings = decoded_readings(spark, data_dir, extra=("kafka_ts",))
+    """Joined readings with their arrival time and arrival chunk (``arrival_chunk``).
+
+    The raw records are cut into arrival-order chunks before decoding; that
+    range shuffle also spreads the decoding over all tasks.
+    """
+    records = tables.read_table(spark, data_dir, tables.SENSOR_MESSAGES)
+    chunked = lateness.arrival_chunks(records, col=ARRIVAL_CHUNK)
+    readings = decode.readings(chunked, extra=("kafka_ts", ARRIVAL_CHUNK))
     lookup = prepare_lookup(tables.device_types(spark, data_dir))
     return known_types(readings, lookup).where(F.col("event_time").isNotNull())
 
 
 def classified_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined readings with the watermark each met and whether it is late."""
-    return lateness.classify_lateness(joined_in_arrival_order(spark, data_dir))
+    return lateness.classify_lateness(joined_in_arrival_order(spark, data_dir), chunk_col=ARRIVAL_CHUNK)
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
