@@ -186,7 +186,7 @@ FILE_SCHEMA = "first_doc long, n_ids long, first_symbol int, doc_ids binary, doc
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, block_ids: int = BLOCK_IDS) -> None:
     """Tokenise ``docs`` (doc_id unique, text; NULL counts as empty) and write the blocks to ``path``.
 
-    ``tokenizer`` is the JSON definition for the ``tokenizers`` library. Documents
+    Rows without a doc_id are left out. ``tokenizer`` is the JSON definition for the ``tokenizers`` library. Documents
     are sorted by ranges of doc_id; a task holds one block of about ``block_ids``
     ids, or one document if that is longer.
     """
@@ -224,7 +224,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, block_ids: int
         if held:
             yield block(held)
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, FILE_SCHEMA).write.parquet(path)
 
 
