@@ -24,7 +24,7 @@ MIN_SHARE = 0.8
 
 def word_list(text: Column) -> Column:
     """Lower-cased runs of letters, marks and digits; punctuation and white space separate them."""
-    return F.filter(F.split(F.lower(whole_text(text)), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(whole_text(text)), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def seeds(words: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
@@ -87,8 +87,9 @@ def benchmark_overlaps(
         .distinct()
     )
     hits = materialize(hits, "benchmark-hits")
+    hit_docs = docs.select("doc_id", "text").join(small_side(hits.select("doc_id").distinct()), "doc_id", "left_semi")
     met = (
-        words.join(small_side(hits.select("doc_id").distinct()), "doc_id", "left_semi")
+        hit_docs.select("doc_id", word_list(F.col("text")).alias("words"))
         .join(hits, "doc_id")
         .join(small_side(passages), "passage")
     )
