@@ -20,10 +20,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted for integer fields: optional sign, then digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Text accepted for decimal fields: optional sign, digits with an optional
 # fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -42,7 +42,7 @@ def decimal_from_text(text) -> Column:
     """A finite DOUBLE from the raw text of a decimal field, NULL unless accepted."""
     text = _col(text)
     # An exponent too large for a double casts to an infinity: out of range.
-    finite_text = text.rlike(DECIMAL_TEXT) & ~text.rlike(r"[eE]\+?[0-9]{4,}$")
+    finite_text = text.rlike(DECIMAL_TEXT) & ~text.rlike(r"[eE]\+?[0-9]{4,}\z")
     value = F.when(finite_text, text.try_cast("double"))
     return F.when(F.abs(value) != F.lit(float("inf")), value)
 

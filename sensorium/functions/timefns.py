@@ -29,6 +29,12 @@ def floor_ms(ms, size_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(size_ms).cast("long"))
 
 
+def fits_timestamp(ms) -> Column:
+    """Whether a TIMESTAMP can hold the instant and the start of its day; NULL for NULL."""
+    most = (2**63 - 1) // 1000
+    return _col(ms).between(-most + DAY_MS, most)
+
+
 def ms_to_timestamp(ms) -> Column:
     """A TIMESTAMP instant from epoch milliseconds."""
     return F.timestamp_millis(_col(ms))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorium.functions.json_fields import json_kind, variant_field, variant_text
-from sensorium.operators.decode import raw_event_fields, UNPARSED
+from sensorium.operators.decode import parse_single_json, raw_event_fields
 from sensorium.operators.enrich import prepare_lookup
 from sensorium.schemas import EVENT_FIELDS
 
@@ -36,8 +36,8 @@ def contract_violations(records: DataFrame, dimension: DataFrame) -> DataFrame:
         "kafka_partition",
         "kafka_offset",
         "value",
-        (raw.isNotNull() & raw[UNPARSED].isNull()).alias("_ok"),
-    ).select("*", F.when(F.col("_ok"), F.try_parse_json("value")).alias("_v"))
+        raw.isNotNull().alias("_ok"),
+    ).select("*", F.when(F.col("_ok"), parse_single_json(records, F.col("value"))).alias("_v"))
     kinds = {name: json_kind(variant_field("_v", name)) for name in EVENT_FIELDS}
     numbers = {
         name: F.when(kinds[name].isin("integer", "number"), variant_text(variant_field("_v", name)).try_cast("double"))

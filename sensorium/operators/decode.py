@@ -21,10 +21,10 @@ from sensorium.functions.json_fields import (
 )
 from sensorium.schemas import EVENT_FIELDS, RESULT_FIELDS
 
-# Name of the column that receives the text of a value that is not one JSON
-# object; chosen so that no message field can collide with it.
-UNPARSED = "__sensorium_unparsed__"
-_RAW_EVENT = ", ".join(f"{f} STRING" for f in EVENT_FIELDS) + f", {UNPARSED} STRING"
+# Field that marks the end of a value while it is parsed; chosen so that no
+# message field can collide with it.
+END_MARK = "__sensorium_end__"
+_RAW_EVENT = "ARRAY<STRUCT<" + ", ".join(f"{f}: STRING" for f in (*EVENT_FIELDS, END_MARK)) + ">>"
 _INTEGER_FIELDS = {"device_id": "int", "type_id": "int", "event_time": "bigint"}
 _DECIMAL_FIELDS = ("temperature", "humidity")
 
@@ -42,7 +42,23 @@ def rows_where(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def raw_event_fields(value: Column) -> Column:
-    return F.from_json(value, _RAW_EVENT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNPARSED})
+    """The text of each event field, NULL unless the value is exactly one JSON object.
+
+    A JSON parser stops after the first object and ignores what follows. The value
+    is therefore parsed as the first of two array elements, the second of which
+    marks the end: anything but one object before it breaks the array.
+    """
+    framed = F.concat(F.lit("["), value, F.lit(f',{{"{END_MARK}":1}}]'))
+    both = F.from_json(framed, _RAW_EVENT, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(both) == 2) & F.get(both, F.lit(0)).isNotNull() & (F.get(both, F.lit(1))[END_MARK] == "1"), F.get(both, F.lit(0)))
+
+
+def parse_single_json(records: DataFrame, value: Column) -> Column:
+    """The value as a VARIANT, NULL unless it is exactly one JSON value; of repeated keys the last counts."""
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    elements = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    single = F.try_variant_get(elements, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(elements, "$[0]", "variant"))
 
 
 def decoded_event_columns(value_col: str = "value", raw_col: str = "_raw") -> list[Column]:
@@ -51,7 +67,7 @@ def decoded_event_columns(value_col: str = "value", raw_col: str = "_raw") -> li
     Expects ``raw_col`` to hold :func:`raw_event_fields` of the value.
     """
     raw = F.col(raw_col)
-    ok = raw.isNotNull() & raw[UNPARSED].isNull()
+    ok = raw.isNotNull()
     cols = [ok.alias("ok")]
     for name in EVENT_FIELDS:
         if name in _INTEGER_FIELDS:
@@ -94,15 +110,15 @@ def readings(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 def objects_only(records: DataFrame, value_col: str = "value") -> DataFrame:
     """The records whose value is one JSON object, with their own columns only."""
     staged = records.select("*", raw_event_fields(F.col(value_col)).alias("_raw"))
-    raw = F.col("_raw")
-    return rows_where(staged, raw.isNotNull() & raw[UNPARSED].isNull()).drop("_raw")
+    return rows_where(staged, F.col("_raw").isNotNull()).drop("_raw")
 
 
 def require_objects(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Decoded records, failing the run on the first value that is not one JSON object.
 
-    The check runs on the executors as part of the scan (``raise_error``); no
-    row is written by a run that meets such a value.
+    The check runs on the executors as part of the scan (``raise_error``) and
+    decides whether a row exists, so it runs whichever columns are read; no row
+    is written by a run that meets such a value.
     """
     decoded = with_decoded_events(records, value_col)
     message = F.concat(
@@ -111,15 +127,14 @@ def require_objects(records: DataFrame, value_col: str = "value") -> DataFrame:
         F.lit(" offset "),
         F.col("kafka_offset").cast("string"),
     )
-    return decoded.withColumn("ok", F.when(F.col("ok"), F.col("ok")).otherwise(F.raise_error(message)))
+    return rows_where(decoded, F.when(F.col("ok"), True).otherwise(F.raise_error(message).cast("boolean")))
 
 
-def quarantine_reason(value: Column) -> Column:
+def quarantine_reason(value: Column, parsed: Column) -> Column:
     """Why a value is not one JSON object: null, empty, not_object or malformed.
 
-    Only meaningful for values whose ``ok`` is false.
+    Only meaningful for values whose ``ok`` is false; ``parsed`` is :func:`parse_single_json` of the value.
     """
-    parsed = F.try_parse_json(value)
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(value.rlike(r"^\s*$"), F.lit("empty"))
@@ -135,7 +150,7 @@ def quarantined(records: DataFrame) -> DataFrame:
         "kafka_partition",
         "kafka_offset",
         "kafka_ts",
-        quarantine_reason(F.col("value")).alias("reason"),
+        quarantine_reason(F.col("value"), parse_single_json(records, F.col("value"))).alias("reason"),
         "value",
     )
 
@@ -147,7 +162,7 @@ def field_kinds(records: DataFrame) -> DataFrame:
     the decoded fields; kinds come from the value parsed as a VARIANT.
     """
     decoded = rows_where(with_decoded_events(records.select("kafka_partition", "kafka_offset", "value")), F.col("ok"))
-    v = F.try_parse_json(F.col("value"))
+    v = parse_single_json(records, F.col("value"))
     staged = decoded.select("*", v.alias("_v"))
     kinds = [json_kind(variant_field("_v", name)).alias(f"{name}_kind") for name in EVENT_FIELDS]
     return staged.select("kafka_partition", "kafka_offset", *EVENT_FIELDS, *kinds)
@@ -189,7 +204,7 @@ def decode_result_values(records: DataFrame, value_col: str = "value") -> DataFr
     String fields accept only JSON strings, number fields only JSON numbers;
     anything else is NULL. Numbers are read from their exact digits.
     """
-    v = F.try_parse_json(F.col(value_col))
+    v = parse_single_json(records, F.col(value_col))
     staged = records.select("*", v.alias("_v"))
     ok = F.col("_v").isNotNull() & F.schema_of_variant(F.col("_v")).startswith("OBJECT")
     out = []

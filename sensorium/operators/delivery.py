@@ -19,7 +19,7 @@ PUBLISHED_OFFSET_MS = 3 * 3_600_000
 # A result is published at least this long after its window starts: the
 # window length plus the watermark delay.
 PUBLISH_LAG_MS = 65_000
-LABEL_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+LABEL_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def duplicate_values(records: DataFrame) -> DataFrame:

@@ -30,14 +30,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def lookup_dimension(dimension: DataFrame) -> DataFrame:
-    """One row per id, (id INT, type_name STRING), for the lookup join.
+    """One row per id, (id BIGINT, type_name STRING), for the lookup join.
 
     The stored dimension keeps ids unique; should a copy of it repeat an id, the
     least name is used so that a reading never joins twice.
     """
     return (
         dimension.where(F.col("id").isNotNull())
-        .groupBy(F.col("id").cast("int").alias("id"))
+        .groupBy(F.col("id").cast("bigint").alias("id"))
         .agg(F.min("type_name").alias("type_name"))
     )
 

@@ -29,9 +29,7 @@ def device_types_init(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = out_dir or fresh_run_dir(spark, "device-types-init")
     stored = tables.table_path(data_dir, tables.DEVICE_TYPES)
-    try:
-        spark.read.parquet(stored)
-    except Exception:
+    if D.is_absent(spark, stored):
         stored = f"{out}/device_types_stored"
     return D.init_dimension(
         spark,

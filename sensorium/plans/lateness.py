@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.functions.timefns import MINUTE_MS
+from sensorium.functions.timefns import MINUTE_MS, fits_timestamp
 from sensorium.operators import decode, lateness, windows
 from sensorium.operators.enrich import known_types, prepare_lookup
 from sensorium.plans import reference_sql as R
@@ -30,7 +30,7 @@ def joined_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     chunked = lateness.arrival_chunks(records, col=ARRIVAL_CHUNK)
     readings = decode.readings(chunked, extra=("kafka_ts", ARRIVAL_CHUNK))
     lookup = prepare_lookup(tables.device_types(spark, data_dir))
-    return known_types(readings, lookup).where(F.col("event_time").isNotNull())
+    return known_types(readings, lookup).where(fits_timestamp("event_time"))
 
 
 def classified_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.functions.timefns import DAY_MS, HOUR_MS, MINUTE_MS, utc_date_of_ms
+from sensorium.functions.timefns import DAY_MS, HOUR_MS, MINUTE_MS, fits_timestamp, utc_date_of_ms
 from sensorium.operators import windows
 from sensorium.functions.timefns import ms_to_timestamp
 from sensorium.operators.enrich import known_types, prepare_lookup
@@ -76,7 +76,7 @@ def window_reading_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, dim = _inputs(spark, data_dir)
-    joined = known_types(readings, prepare_lookup(dim)).where(F.col("event_time").isNotNull())
+    joined = known_types(readings, prepare_lookup(dim)).where(fits_timestamp("event_time"))
     return joined.withColumn("day", utc_date_of_ms("event_time"))
 
 
