@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-# Encoded parts of texts that a process remembers before it starts afresh.
-REMEMBERED = 2_000_000
+# Encoded parts of texts that a process remembers before it starts afresh (about 100 MB).
+REMEMBERED = 500_000
+# Texts that a process holds in Python at a time.
+TEXTS_AT_ONCE = 500
 
 
 def _mark_each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -134,6 +136,13 @@ class PieceEncoder:
         return text.removeprefix(" ")
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches' rows, ``TEXTS_AT_ONCE`` at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 _encoders: dict[bytes, PieceEncoder] = {}
 
 
@@ -153,7 +162,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids, texts = [], []
             for text in batch.column(1).to_pylist():
                 ids.append(np.concatenate([[own.begin], own.encode(text or ""), [own.end]]).astype(np.int32))
@@ -169,7 +178,7 @@ def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model)
         digest = lambda data: hashlib.sha256(data).hexdigest()
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for text in batch.column(1).to_pylist():
                 ids = np.concatenate([[own.begin], own.encode(text or ""), [own.end]]).astype("<u4")
