@@ -45,7 +45,10 @@ def copy_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256, sa
         copies.groupBy("digest", "text", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n"))
     )
-    winners = salted.groupBy("digest", "text").agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
+    # Stored first: a join that need not wait for a grouping can have its crowded partitions split.
+    winners = materialize(
+        salted.groupBy("digest", "text").agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size")), "copied-texts"
+    )
     settled = copies.join(winners, ["digest", "text"]).select("doc_id", "keep_id", "group_size", "digest")
     return single.unionByName(settled).withColumn("kept", F.col("doc_id") == F.col("keep_id"))
 
