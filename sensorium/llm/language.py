@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.shared import small_side
+from sensorium.llm.shared import in_slices, small_side
 from sensorium.session import materialize
 
 UNDETERMINED = "und"
@@ -28,7 +28,7 @@ PENALTY = 4.0  # per language, times the logarithm of the number of trigrams
 
 def _letters() -> np.ndarray:
     """For each code point itself if it is a letter, else 0."""
-    return np.array([i if chr(i).isalpha() else 0 for i in range(0x110000)], np.uint64)
+    return np.fromiter((i if chr(i).isalpha() else 0 for i in range(0x110000)), np.uint64, 0x110000)
 
 
 _cache: list[np.ndarray] = []
@@ -52,7 +52,7 @@ def trigram_counts(labelled: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in in_slices(batches):
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 counts.setdefault(lang, np.zeros(CELLS, np.int64))
                 counts[lang] += np.bincount(trigrams(text), minlength=CELLS)
@@ -114,7 +114,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((langs, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [languages_of(text, *shared.value) for text in batch.column(1).to_pylist()]
             first = [x[0] if x else (UNDETERMINED, 0.0) for x in found]
             columns = [

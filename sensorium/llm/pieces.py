@@ -22,11 +22,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorium.llm.shared import in_slices
+
 SPACE = "▁"
-# Encoded parts of texts that a process remembers before it starts afresh (about 100 MB).
-REMEMBERED = 500_000
-# Texts that a process holds in Python at a time.
-TEXTS_AT_ONCE = 500
+# Encoded parts of texts, and pairs of tokens, that a process remembers before it starts afresh (about 70 MB).
+REMEMBERED = 200_000
 
 
 def _mark_each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -90,6 +90,8 @@ class PieceEncoder:
         pair = left << 32 | right
         found = self.fits.get(pair)
         if found is None:
+            if len(self.fits) >= REMEMBERED:
+                self.fits.clear()
             a, b = self.text[left], self.text[right]
             found = self.fits[pair] = self.merge(a + b) == [a, b]
         return found
@@ -136,13 +138,6 @@ class PieceEncoder:
         return text.removeprefix(" ")
 
 
-def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches' rows, ``TEXTS_AT_ONCE`` at a time."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            yield batch.slice(at, TEXTS_AT_ONCE)
-
-
 _encoders: dict[bytes, PieceEncoder] = {}
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from sensorium.session import materialize
 
 # Largest table, in rows of a few dozen bytes, that is sent whole to every executor.
 BROADCAST_ROWS = 500_000
+# Texts that a Python process holds as strings at a time.
+TEXTS_AT_ONCE = 500
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -16,6 +21,13 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches' rows, ``TEXTS_AT_ONCE`` at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it holds at most ``rows`` narrow rows, else as it is.
 
