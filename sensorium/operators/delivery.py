@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from sensorium.functions.formatting import report_line
 from sensorium.functions.timefns import DAY_MS, MINUTE_MS, epoch_ms, floor_ms, utc_date_of_timestamp
 from sensorium.operators.decode import decode_result_values, objects_only, rows_where
+from sensorium.operators.enrich import broadcast_if_small
+from sensorium.session import materialize
 
 # Zone of the published labels, as a fixed offset in milliseconds (UTC+03:00).
 PUBLISHED_OFFSET_MS = 3 * 3_600_000
@@ -28,17 +30,21 @@ def duplicate_values(records: DataFrame) -> DataFrame:
     Copies are records with byte-equal values. first_partition / first_offset
     name the first copy in (kafka_ts, kafka_partition, kafka_offset) order;
     first_ts and last_ts bound the copies' broker times; n_copies and
-    n_partitions count records and distinct partitions. Grouping by the value
-    is one shuffle of the values; partial aggregation merges copies that meet
-    in the same task first.
+    n_partitions count records and distinct partitions. Short hashes are counted
+    first; only values whose hash repeats are parsed, moved and compared in full.
     """
-    ok = objects_only(records.select("kafka_partition", "kafka_offset", "kafka_ts", "value"))
+    hashed = records.where(F.col("value").isNotNull()).select(
+        "kafka_partition", "kafka_offset", "kafka_ts", "value", F.xxhash64("value").alias("_hash")
+    )
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated-values")
+    ok = objects_only(hashed.join(broadcast_if_small(repeated), "_hash", "left_semi"))
     first = F.min(F.struct("kafka_ts", "kafka_partition", "kafka_offset"))
     groups = ok.groupBy("value").agg(
         first.alias("_first"),
         F.max("kafka_ts").alias("last_ts"),
         F.count("*").alias("n_copies"),
-        F.countDistinct("kafka_partition").alias("n_partitions"),
+        # A topic has few partitions; a distinct count would move the values twice.
+        F.size(F.collect_set("kafka_partition")).cast("long").alias("n_partitions"),
     )
     return groups.where(F.col("n_copies") >= 2).select(
         F.col("_first.kafka_partition").alias("first_partition"),

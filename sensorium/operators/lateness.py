@@ -7,11 +7,9 @@ i.e. window end <= watermark; a window is emitted once the watermark reaches
 its end.
 
 The watermark is a running maximum over the whole topic. It is computed
-without gathering the topic in one task: records are range-partitioned in
-arrival order into balanced chunks (before decoding, so sampling the range
-bounds does not decode the topic), each chunk's maximum is taken, an exclusive running
-maximum over the chunk maxima (one row per chunk) gives each chunk its starting
-watermark, and a window function inside each chunk finishes the job.
+without gathering the topic in one task: the greatest event time of each
+arrival second is taken first, a running maximum over that small table gives
+each second its starting watermark, and rows are ordered only within a second.
 """
 
 from __future__ import annotations
@@ -20,72 +18,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions.timefns import MINUTE_MS, epoch_ms, floor_ms, ms_to_timestamp
+from sensorium.operators.enrich import broadcast_if_small
 from sensorium.session import materialize
 
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 WATERMARK_DELAY_MS = 5_000
+SECOND_MS = 1_000
 
 
-def arrival_chunks(records: DataFrame, chunks: int | None = None, col: str = "_chunk") -> DataFrame:
-    """Records range-partitioned in arrival order, each tagged with its chunk id in ``col``.
+def with_max_before(readings: DataFrame, value: str, out: str) -> DataFrame:
+    """``readings`` plus ``out``: the greatest ``value`` over all rows that arrived before each row.
 
-    Meant for raw topic records, before decoding: the range bounds are sampled
-    from the input, and sampling raw records costs a scan rather than a decode.
-    The id travels as a column, so later shuffles do not change it.
+    NULL for the first row; rows without a kafka_ts count as the earliest. Pass
+    decoded, narrow rows: they are stored once, since they are read twice.
     """
-    parts = chunks or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = records.repartitionByRange(parts, *[F.col(c) for c in ARRIVAL_ORDER])
-    return ranged.withColumn(col, F.spark_partition_id())
-
-
-def running_max_before(
-    df: DataFrame,
-    order: tuple[str, ...],
-    value: str,
-    out: str,
-    chunks: int | None = None,
-    chunk_col: str | None = None,
-) -> DataFrame:
-    """``df`` plus ``out``: the greatest ``value`` over all rows strictly before each row in ``order``.
-
-    NULL for the first row. Ties in ``order`` must be rows whose relative order
-    does not matter to the caller. ``chunk_col`` names a column of chunk ids
-    that already split ``df`` into consecutive ranges of ``order`` (as
-    :func:`arrival_chunks` makes); without it ``df`` is range-partitioned here.
-    """
-    spark = df.sparkSession
-    if chunk_col:
-        ranged = df.withColumnRenamed(chunk_col, "_chunk") if chunk_col != "_chunk" else df
-    else:
-        parts = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranged = df.repartitionByRange(parts, *[F.col(c) for c in order]).withColumn("_chunk", F.spark_partition_id())
-    # Chunk ids must be the same for every use below: write the chunked rows once.
-    ranged = materialize(ranged, "arrival-chunks")
-    chunk_max = ranged.groupBy("_chunk").agg(F.max(value).alias("_cmax"))
-    # One row per chunk: a single ordered window over a table of one row per chunk.
-    before_chunk = chunk_max.withColumn(
-        "_before_chunk",
-        F.max("_cmax").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_chunk", "_before_chunk")
-    within = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = ranged.withColumn("_before_row", F.max(value).over(within))
-    joined = inner.join(F.broadcast(before_chunk), "_chunk", "left")
-    best = F.greatest(F.col("_before_chunk"), F.col("_before_row"))
-    return joined.withColumn(out, best).drop("_chunk", "_before_chunk", "_before_row")
+    second = F.coalesce(floor_ms(epoch_ms("kafka_ts"), SECOND_MS), F.lit(-(2**62)))
+    rows = materialize(readings.withColumn("_second", second), "arrivals")
+    # One row for each second of the topic's span.
+    maxima = rows.groupBy("_second").agg(F.max(value).alias("_max"))
+    earlier = F.max("_max").over(Window.orderBy("_second").rowsBetween(Window.unboundedPreceding, -1))
+    starts = broadcast_if_small(maxima.select("_second", earlier.alias("_before_second")))
+    within = Window.partitionBy("_second").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = rows.withColumn("_before_row", F.max(value).over(within)).join(starts, "_second")
+    return ranked.withColumn(out, F.greatest("_before_second", "_before_row")).drop("_second", "_before_second", "_before_row")
 
 
 def classify_lateness(
     joined: DataFrame,
     window_ms: int = MINUTE_MS,
     delay_ms: int = WATERMARK_DELAY_MS,
-    chunk_col: str | None = None,
 ) -> DataFrame:
     """Joined readings (known type, non-null event_time) with their watermark and lateness.
 
     Adds window_start_ms, watermark_ms (NULL before the first reading) and late.
-    ``chunk_col`` names arrival chunks made by :func:`arrival_chunks`, if any.
     """
-    with_max = running_max_before(joined, ARRIVAL_ORDER, "event_time", "_max_before", chunk_col=chunk_col)
+    with_max = with_max_before(joined, "event_time", "_max_before")
     return with_max.select(
         "*",
         floor_ms("event_time", window_ms).alias("window_start_ms"),

@@ -17,25 +17,16 @@ from sensorium.plans import reference_sql as R
 from sensorium.sources import tables
 
 
-ARRIVAL_CHUNK = "arrival_chunk"
-
-
-def joined_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joined readings with their arrival time and arrival chunk (``arrival_chunk``).
-
-    The raw records are cut into arrival-order chunks before decoding; that
-    range shuffle also spreads the decoding over all tasks.
-    """
-    records = tables.read_table(spark, data_dir, tables.SENSOR_MESSAGES)
-    chunked = lateness.arrival_chunks(records, col=ARRIVAL_CHUNK)
-    readings = decode.readings(chunked, extra=("kafka_ts", ARRIVAL_CHUNK))
+def joined_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of a known type with an event time, and when they arrived."""
+    readings = decode.readings(tables.sensor_messages(spark, data_dir), extra=("kafka_ts",)).drop("device_id")
     lookup = prepare_lookup(tables.device_types(spark, data_dir))
     return known_types(readings, lookup).where(fits_timestamp("event_time"))
 
 
 def classified_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined readings with the watermark each met and whether it is late."""
-    return lateness.classify_lateness(joined_in_arrival_order(spark, data_dir), chunk_col=ARRIVAL_CHUNK)
+    return lateness.classify_lateness(joined_readings(spark, data_dir))
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:

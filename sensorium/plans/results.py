@@ -13,7 +13,7 @@ from sensorium.operators import decode, delivery, encode
 from sensorium.plans import reference_sql as R
 from sensorium.plans.readings import decoded_readings
 from sensorium.plans.summaries import minute_type_summary_batch
-from sensorium.session import fresh_run_dir
+from sensorium.session import fresh_run_dir, materialize
 from sensorium.sources import files, tables
 
 
@@ -64,9 +64,10 @@ def sensor_reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_sensor_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the decoded readings as keyless UTF-8 messages to a folder.
 
-    Returns the messages with the records they came from.
+    Returns the messages with the records they came from, stored so that the
+    topic is decoded once.
     """
-    messages = sensor_reading_messages(spark, data_dir)
+    messages = materialize(sensor_reading_messages(spark, data_dir), "reading-messages")
     files.write_messages(messages, out_dir or fresh_run_dir(spark, "published-readings"))
     return messages
 

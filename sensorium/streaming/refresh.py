@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorium.operators import decode
-from sensorium.operators.enrich import prepare_lookup
+from sensorium.operators.enrich import broadcast_if_small, prepare_lookup
 
 ENRICHED_STREAM_COLUMNS = (
     "kafka_partition",
@@ -40,10 +40,17 @@ ENRICHED_STREAM_COLUMNS = (
 
 
 def enrich_batch(records: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Decoded readings of ``records`` joined with ``dimension`` (inner, on type id)."""
+    """Decoded readings of ``records`` joined with ``dimension`` (inner, on type id).
+
+    Where the dimension says since when each id exists (``valid_from``, NULL for
+    always), readings that arrived earlier don't join it, however large the batch is.
+    """
     readings = decode.readings(records, extra=("kafka_ts",))
-    lookup = prepare_lookup(dimension)
+    dated = "valid_from" in dimension.columns
+    lookup = broadcast_if_small(dimension) if dated else prepare_lookup(dimension)
     joined = readings.join(lookup, readings["type_id"] == lookup["id"], "inner")
+    if dated:
+        joined = joined.where(lookup["valid_from"].isNull() | (readings["kafka_ts"] >= lookup["valid_from"]))
     return joined.select(
         readings["kafka_partition"],
         readings["kafka_offset"],
@@ -71,8 +78,8 @@ def enrich_with_live_dimension(
 ) -> StreamingQuery:
     """Start enriching a record stream, re-reading the dimension for every micro-batch.
 
-    ``read_dimension(arrival_mark)`` returns the dimension's rows (id, type_name)
-    for the batch.
+    ``read_dimension(arrival_mark)`` returns the dimension's rows (id, type_name
+    and, if known, valid_from) for the batch.
     With ``available_now`` the query processes what the source holds and stops
     (the call returns once it has); otherwise it runs every ``interval``.
     Output rows carry the micro-batch id they were enriched in.
