@@ -37,6 +37,7 @@ def contract_violations(records: DataFrame, dimension: DataFrame) -> DataFrame:
         "kafka_offset",
         "value",
         raw.isNotNull().alias("_ok"),
+        raw["event_time"].alias("_time_text"),
     ).select("*", F.when(F.col("_ok"), parse_single_json(records, F.col("value"))).alias("_v"))
     kinds = {name: json_kind(variant_field("_v", name)) for name in EVENT_FIELDS}
     numbers = {
@@ -50,7 +51,8 @@ def contract_violations(records: DataFrame, dimension: DataFrame) -> DataFrame:
         "_ok",
         F.array_sort(F.json_object_keys("value")).alias("_keys"),
         type_id.alias("_type_id"),
-        (kinds["event_time"] == "integer").alias("_time_ok"),
+        # By its digits, since an integer beyond BIGINT is parsed as a decimal.
+        (kinds["event_time"].isin("integer", "number") & F.col("_time_text").rlike(r"^-?[0-9]+\z")).alias("_time_ok"),
         numbers["temperature"].alias("_t"),
         numbers["humidity"].alias("_h"),
     )

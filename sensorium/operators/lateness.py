@@ -14,11 +14,16 @@ each second its starting watermark, and rows are ordered only within a second.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorium.functions.timefns import MINUTE_MS, epoch_ms, floor_ms, ms_to_timestamp
-from sensorium.operators.enrich import broadcast_if_small
+from sensorium.functions.formatting import minute_label, round_half_even
+from sensorium.functions.timefns import MINUTE_MS, epoch_ms, fits_timestamp, floor_ms, ms_to_timestamp, utc_date_of_timestamp
+from sensorium.operators import decode
+from sensorium.operators.encode import json_message
+from sensorium.operators.enrich import attach_names, broadcast_if_small
+from sensorium.operators.median import mean_and_median
+from sensorium.schemas import RESULT_FIELDS
 from sensorium.session import materialize
 
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
@@ -108,6 +113,68 @@ def watermark_by_arrival_minute(classified: DataFrame, delay_ms: int = WATERMARK
     )
 
 
-def final_watermark(joined: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> F.Column:
+def final_watermark(joined: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> Column:
     """The watermark after the last reading, as a scalar subquery column."""
     return joined.agg((F.max("event_time") - delay_ms).alias("wm")).scalar()
+
+
+def restated_windows(classified: DataFrame, lookup: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
+    """Per (window, type) with late readings: the summary as published, and over all its readings.
+
+    Only the readings of such windows are aggregated. Each takes part in the
+    version "all" and, unless late, in the version "published", so that one
+    aggregation gives both. ``value`` is the corrected result's message.
+    """
+    keys = ["window_start_ms", "type_id"]
+    rows = materialize(classified.select(*keys, "temperature", "humidity", "late"), "classified-readings")
+    counts = rows.groupBy(*keys).agg(F.count_if("late").alias("n_late"), F.count_if(~F.col("late")).alias("n_kept"))
+    affected = broadcast_if_small(materialize(counts.where("n_late > 0"), "late-windows"))
+    versions = F.when(F.col("late"), F.array(F.lit("all"))).otherwise(F.array(F.lit("all"), F.lit("published")))
+    both = rows.join(affected, keys).select(*keys, "temperature", "humidity", F.explode(versions).alias("version"))
+    stats = mean_and_median(both, [*keys, "version"])
+
+    def of_version(name: str, measure: str) -> Column:
+        return round_half_even(F.max(F.when(F.col("version") == name, F.col(measure))))
+
+    values = stats.groupBy(*keys).agg(
+        of_version("published", "mean_temperature").alias("published_avg_temperature"),
+        of_version("published", "median_humidity").alias("published_median_humidity"),
+        of_version("all", "mean_temperature").alias("avg_temperature"),
+        of_version("all", "median_humidity").alias("median_humidity"),
+    )
+    named = attach_names(values.join(affected, keys), lookup).withColumn("window_time", minute_label("window_start_ms"))
+    return named.select(
+        ms_to_timestamp("window_start_ms").alias("window_start"),
+        F.col("type_id").cast("int"),
+        "type_name",
+        "n_late",
+        (F.col("n_kept") > 0).alias("was_published"),
+        "published_avg_temperature",
+        "published_median_humidity",
+        "avg_temperature",
+        "median_humidity",
+        json_message(*RESULT_FIELDS).alias("value"),
+    )
+
+
+def message_outcomes(records: DataFrame, lookup: DataFrame, window_ms: int = MINUTE_MS, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Records per arrival day and outcome, each record in exactly one.
+
+    Outcomes: quarantined (no JSON object), unknown_type, no_event_time, late,
+    open (its window had not closed at the end of the topic) and published.
+    Records that never reach a window keep no event time, so they move no watermark.
+    """
+    decoded = decode.with_decoded_events(records.select(*ARRIVAL_ORDER, "value"))
+    joined = decoded.drop("value").join(lookup.select("id"), F.col("type_id") == F.col("id"), "left")
+    lost = (
+        F.when(~F.col("ok"), "quarantined")
+        .when(F.col("id").isNull(), "unknown_type")
+        .when(~F.coalesce(fits_timestamp("event_time"), F.lit(False)), "no_event_time")
+    )
+    staged = joined.select(*ARRIVAL_ORDER, lost.alias("lost"), F.when(lost.isNull(), F.col("event_time")).alias("event_time"))
+    classified = materialize(classify_lateness(staged, window_ms, delay_ms), "record-lateness")
+    closed = F.col("window_start_ms") + window_ms <= final_watermark(classified, delay_ms)
+    outcome = F.coalesce("lost", F.when(F.col("late"), "late").when(closed, "published").otherwise("open"))
+    return classified.groupBy(utc_date_of_timestamp("kafka_ts").alias("arrival_day"), outcome.alias("outcome")).agg(
+        F.count("*").alias("n_records")
+    )

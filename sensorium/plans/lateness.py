@@ -14,7 +14,8 @@ from sensorium.functions.timefns import MINUTE_MS, fits_timestamp
 from sensorium.operators import decode, lateness, windows
 from sensorium.operators.enrich import known_types, prepare_lookup
 from sensorium.plans import reference_sql as R
-from sensorium.sources import tables
+from sensorium.session import fresh_run_dir, materialize
+from sensorium.sources import files, tables
 
 
 def joined_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,22 @@ def minute_type_summary_arrival_order(spark: SparkSession, data_dir: str) -> Dat
     return windows.type_window_summary(kept.drop("window_start_ms"), tables.device_types(spark, data_dir), MINUTE_MS)
 
 
+def restated_late_minutes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct the published minutes that dropped late readings: their old and new values.
+
+    The corrected results are also written as messages, to ``out_dir`` or a new folder.
+    """
+    lookup = prepare_lookup(tables.device_types(spark, data_dir))
+    restated = materialize(lateness.restated_windows(classified_readings(spark, data_dir), lookup), "restated-minutes")
+    files.write_messages(restated, out_dir or fresh_run_dir(spark, "restated-messages"))
+    return restated.drop("value")
+
+
+def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, how many messages reached a published result and where the others were lost."""
+    return lateness.message_outcomes(tables.sensor_messages(spark, data_dir), prepare_lookup(tables.device_types(spark, data_dir)))
+
+
 # Reference statements (DuckDB) for the jobs above; see sensorium.plans.reference_sql.
 CLASSIFIED_CTE = f"""
 {R.DECODED_MESSAGES_CTE},
@@ -110,3 +127,31 @@ SELECT {R.ts_sql('ws')} AS window_start, type_id, strftime({R.ts_sql('ws')}, '%H
        {R.round2_sql(R.exact_median_sql('humidity'))} AS median_humidity
 FROM k GROUP BY ws, type_id
 """
+
+RESTATED_LATE_MINUTES_SQL = f"""
+WITH {CLASSIFIED_CTE}
+SELECT {R.ts_sql('ws')} AS window_start, type_id, any_value(type_name) AS type_name,
+       count(*) FILTER (WHERE late) AS n_late, count(*) FILTER (WHERE NOT late) > 0 AS was_published,
+       {R.round2_sql('avg(temperature) FILTER (WHERE NOT late)')} AS published_avg_temperature,
+       {R.round2_sql('median(humidity) FILTER (WHERE NOT late)')} AS published_median_humidity,
+       {R.round2_sql('avg(temperature)')} AS avg_temperature,
+       {R.round2_sql('median(humidity)')} AS median_humidity
+FROM cl JOIN dim d ON cl.type_id = d.id
+GROUP BY ws, type_id HAVING count(*) FILTER (WHERE late) > 0
+"""
+
+MESSAGE_ACCOUNTING_SQL = f"""
+WITH {CLASSIFIED_CTE},
+outcomes AS (
+  SELECT kafka_ts, 'quarantined' AS outcome FROM decoded WHERE NOT ok
+  UNION ALL
+  SELECT kafka_ts, 'unknown_type' FROM readings WHERE type_id IS NULL OR type_id NOT IN (SELECT id FROM dim)
+  UNION ALL
+  SELECT kafka_ts, 'no_event_time' FROM readings WHERE type_id IN (SELECT id FROM dim) AND event_time IS NULL
+  UNION ALL
+  SELECT kafka_ts, CASE WHEN late THEN 'late'
+                        WHEN ws + 60000 <= (SELECT max(event_time) - 5000 FROM j) THEN 'published' ELSE 'open' END
+  FROM cl
+)
+SELECT CAST(kafka_ts AS DATE) AS arrival_day, outcome, count(*) AS n_records FROM outcomes GROUP BY ALL
+"""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from sensorium.plans import devices as DV
 from sensorium.plans import dimension as DM
 from sensorium.plans import lateness as LT
 from sensorium.plans import quality as QA
@@ -51,6 +52,11 @@ CASES = [
     (LT.late_counts_by_window, LT.LATE_COUNTS_BY_WINDOW_SQL, ["window_start", "type_id"], None),
     (LT.watermark_progress, LT.WATERMARK_PROGRESS_SQL, ["arrival_minute"], None),
     (LT.minute_type_summary_arrival_order, LT.MINUTE_TYPE_SUMMARY_ARRIVAL_ORDER_SQL, ["window_start", "type_id"], ROUNDED),
+    (LT.restated_late_minutes, LT.RESTATED_LATE_MINUTES_SQL, ["window_start", "type_id"], {**ROUNDED, "published_avg_temperature": 0.01}),
+    (LT.message_accounting, LT.MESSAGE_ACCOUNTING_SQL, ["arrival_day", "outcome"], None),
+    (DV.device_latest_status, DV.DEVICE_LATEST_STATUS_SQL, ["device_id"], None),
+    (DV.sensor_drift_report, DV.SENSOR_DRIFT_REPORT_SQL, ["day", "type_id", "device_id"], {"temperature_drift": 1e-6, "humidity_drift": 1e-6}),
+    (DV.sensor_reading_archive, DV.SENSOR_READING_ARCHIVE_SQL, ["kafka_partition", "kafka_offset"], None),
 ]
 
 
