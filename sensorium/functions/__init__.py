@@ -3,45 +3,3 @@
 All are built from ``pyspark.sql.functions`` so they run in the JVM inside
 whole-stage code generation; none depends on the session time zone.
 """
-
-from sensorium.functions.formatting import (
-    minute_label,
-    pad_left,
-    pad_right,
-    report_line,
-    round_half_even,
-    shortest_decimal,
-)
-from sensorium.functions.json_fields import (
-    decimal_from_text,
-    integer_from_text,
-    json_kind,
-)
-from sensorium.functions.timefns import (
-    DAY_MS,
-    HOUR_MS,
-    MINUTE_MS,
-    epoch_ms,
-    floor_ms,
-    ms_to_timestamp,
-    utc_date_of_ms,
-)
-
-__all__ = [
-    "DAY_MS",
-    "HOUR_MS",
-    "MINUTE_MS",
-    "decimal_from_text",
-    "epoch_ms",
-    "floor_ms",
-    "integer_from_text",
-    "json_kind",
-    "minute_label",
-    "ms_to_timestamp",
-    "pad_left",
-    "pad_right",
-    "report_line",
-    "round_half_even",
-    "shortest_decimal",
-    "utc_date_of_ms",
-]

@@ -65,9 +65,15 @@ def lookup_join(readings: DataFrame, dimension: DataFrame, keep: tuple[str, ...]
 
 
 def known_types(readings: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The readings whose type id is in the prepared lookup (a broadcast semi-join)."""
-    ids = lookup.select("id")
-    return readings.join(ids, readings["type_id"] == ids["id"], "left_semi")
+    """The readings whose type id is in the prepared lookup (a broadcast semi-join).
+
+    If the lookup says since when each id exists (``valid_from``, NULL for always),
+    readings that arrived earlier are left out.
+    """
+    known = readings["type_id"] == lookup["id"]
+    if "valid_from" in lookup.columns:
+        known &= lookup["valid_from"].isNull() | (readings["kafka_ts"] >= lookup["valid_from"])
+    return readings.join(lookup, known, "left_semi")
 
 
 def attach_names(rows: DataFrame, lookup: DataFrame) -> DataFrame:

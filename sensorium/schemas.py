@@ -1,4 +1,4 @@
-"""Declared schemas of every relation the jobs read or publish.
+"""Field names of the messages, and the schema of the stored dimension.
 
 Field names and order are part of the message formats: the event topic carries
 five reading fields, the result topic four summary fields.
@@ -9,39 +9,9 @@ from pyspark.sql import types as T
 # The five fields of one reading on the event topic, in published order.
 EVENT_FIELDS = ("device_id", "type_id", "event_time", "temperature", "humidity")
 
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("device_id", T.IntegerType()),
-        T.StructField("type_id", T.IntegerType()),
-        T.StructField("event_time", T.LongType()),
-        T.StructField("temperature", T.DoubleType()),
-        T.StructField("humidity", T.DoubleType()),
-    ]
-)
-
 # The four fields of one published window result, in published order.
 RESULT_FIELDS = ("window_time", "type_name", "avg_temperature", "median_humidity")
 
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("window_time", T.StringType()),
-        T.StructField("type_name", T.StringType()),
-        T.StructField("avg_temperature", T.DoubleType()),
-        T.StructField("median_humidity", T.DoubleType()),
-    ]
-)
-
-# A record of a message topic as the transport delivers it.
-MESSAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("kafka_partition", T.IntegerType()),
-        T.StructField("kafka_offset", T.LongType()),
-        T.StructField("kafka_ts", T.TimestampType()),
-        T.StructField("kafka_key", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
 DIMENSION_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -52,8 +22,6 @@ DIMENSION_SCHEMA = T.StructType(
 # Constraints of the stored device-type dimension.
 TYPE_NAME_MAX_CHARS = 100
 
-ENRICHED_COLUMNS = ("type_id", "type_name", "temperature", "humidity", "event_time")
-
 SUMMARY_COLUMNS = (
     "window_start",
     "type_id",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def _as_records(raw: DataFrame) -> DataFrame:
@@ -93,12 +94,16 @@ def write_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> None
     )
 
 
+def topic_stream_writer(messages: DataFrame, bootstrap_servers: str, topic: str) -> DataStreamWriter:
+    """A writer of a stream of keyless messages (a ``value`` column) to a topic.
+
+    Kafka delivery is at-least-once: after a stop half-way, a micro-batch may be
+    sent again, and readers drop the copies.
+    """
+    keyless = messages.select(F.col("value").cast("string"))
+    return keyless.writeStream.format("kafka").outputMode("append").options(**sink_options(bootstrap_servers, topic))
+
+
 def write_topic_stream(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint_location: str):
-    """Start publishing a stream of keyless messages; Kafka delivery is at-least-once."""
-    return (
-        messages.select(F.col("value").cast("string"))
-        .writeStream.format("kafka")
-        .outputMode("append")
-        .options(**sink_options(bootstrap_servers, topic, checkpoint_location))
-        .start()
-    )
+    """Start publishing a stream of keyless messages; see :func:`topic_stream_writer`."""
+    return topic_stream_writer(messages, bootstrap_servers, topic).option("checkpointLocation", checkpoint_location).start()
