@@ -46,6 +46,29 @@ class Kind:
     words: str
 
 
+# How many characters an account number (IBAN) has in each country.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN = "|".join(f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, countries in IBAN_LENGTHS.items())
+
 # The patterns find what the plain forms in the comments find, leftmost and as long
 # as possible, but never try a run of characters twice or recurse over it, so very
 # long runs stay cheap.
@@ -64,7 +87,8 @@ KINDS = (
     Kind("card", r"[0-9](?=[ -]?[0-9])[0-9 -]*?(?<=[0-9])(?![ -]?[0-9])", 0.8, "card|visa|credit|payment"),
     # \+[0-9][ ().0-9-]+[0-9]
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, "phone|tel|call|mobile|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", 0.8, "iban|account|bank|transfer"),
+    # As long as the country's numbers are, so that words and numbers after it stay out.
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{IBAN})\b", 0.8, "iban|account|bank|transfer"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.2, "ssn|social|security"),
 )
 BASE = ("email", "ip", "card", "phone")

@@ -82,6 +82,19 @@ def test_personal_data_matches_plain_patterns(spark, odd_docs):
     assert all(r.spans == "" for r in personal.personal_data(odd_docs).collect())
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers in invented sentences.
+    texts = [
+        "DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX",
+        "DE89370400440532013000 2024",
+        "NO93 8601 1117 947 GB29 NWBK 6016 1331 9268 19 MT84MALT011000012345MTLCAST001S",
+        "DE89370400440532013001 DE8937040044053201300",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal.personal_data(docs, tuple(k for k in personal.KINDS if k.name == "iban")).collect()}
+    assert found == {0: "iban:0:27", 1: "iban:0:22", 2: "iban:0:18,iban:19:46,iban:47:78", 3: ""}
+
+
 def test_language_mixtures(spark, odd_docs):
     # Invented sentences.
     english, german = "the ship and the harbour were quiet that night ", "das schiff und der hafen waren nachts sehr ruhig "
