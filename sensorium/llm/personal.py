@@ -119,6 +119,14 @@ def personal_spans(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFram
         *[F.regexp_extract_all(whole_text(docs["text"]), F.lit(k.pattern), F.lit(0)).alias(k.name) for k in kinds],
     )
 
+    def surroundings(spans: Column, span: Column, i: Column) -> Column:
+        # Every match has a character at least, so no more than NEARBY matches lie in reach.
+        earlier = F.slice(spans, F.greatest(i - NEARBY, F.lit(0)) + 1, F.least(i, F.lit(NEARBY)))
+        later = F.slice(spans, i + 2, F.lit(NEARBY))
+        before = F.concat(F.array_join(F.transform(earlier, lambda s: F.concat(s["before"]["tail"], s["value"])), ""), span["before"]["tail"])
+        after = F.concat(span["after"], F.array_join(F.transform(later, lambda s: F.concat(s["value"], s["after"])), ""))
+        return F.concat_ws(" ", F.right(before, F.lit(NEARBY)), F.left(after, F.lit(NEARBY)))
+
     def proposed(k: Kind) -> Column:
         gaps = F.split("text", k.pattern, -1)  # the text before, between and after the matches
         sides = F.transform(
@@ -126,21 +134,35 @@ def personal_spans(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFram
         )
         after = F.transform(F.slice(sides, 2, F.size(k.name)), lambda side: side["head"])
         zipped = F.arrays_zip(F.col(k.name).alias("value"), F.slice(sides, 1, F.size(k.name)).alias("before"), after.alias("after"))
-        return F.struct(F.lit(k.name).alias("kind"), F.when(F.size(k.name) > 0, zipped).alias("spans"))
+
+        def judged(spans: Column) -> Column:
+            # Matches that fail their checks only count for the places of the others.
+            return F.transform(
+                spans,
+                lambda span, i: F.struct(
+                    (span["before"]["n"] + F.length(span["value"])).alias("n"),
+                    span["value"].alias("value"),
+                    F.when(valid(F.lit(k.name), span["value"]), F.lower(surroundings(spans, span, i))).alias("nearby"),
+                ),
+            )
+
+        # Wrapped in a list of one, the matches are found once and not again for each of them.
+        spans = F.get(F.transform(F.array(zipped), judged), F.lit(0))
+        return F.struct(F.lit(k.name).alias("kind"), F.when(F.size(k.name) > 0, spans).alias("spans"))
 
     each = F.filter(F.array(*[proposed(k) for k in kinds]), lambda x: x["spans"].isNotNull())
     rows = matches.select("doc_id", F.inline(each)).select("doc_id", "kind", F.posexplode("spans").alias("i", "span"))
     upto = Window.partitionBy("doc_id", "kind").orderBy("i")
     value, kind = F.col("span.value"), F.col("kind")
-    end = F.sum(F.col("span.before.n") + F.length(value)).over(upto)
-    nearby = F.lower(F.concat_ws(" ", "span.before.tail", "span.after"))
+    end = F.sum("span.n").over(upto)
+    nearby = F.col("span.nearby")
     form, words = F.lit(0.0), F.lit(False)
     for k in kinds:
         form = F.when(kind == k.name, F.lit(k.score)).otherwise(form)
         words = F.when(kind == k.name, nearby.rlike(rf"\b(?:{k.words})")).otherwise(words)
     return (
-        rows.select("doc_id", "kind", value.alias("value"), end.cast("int").alias("end"), F.least(F.lit(1.0), form + F.when(words, RAISE).otherwise(0.0)).alias("score"))
-        .where((F.col("score") >= MIN_SCORE) & valid(kind, F.col("value")))
+        rows.select("doc_id", "kind", value.alias("value"), end.cast("int").alias("end"), nearby.isNotNull().alias("valid"), F.least(F.lit(1.0), form + F.when(words, RAISE).otherwise(0.0)).alias("score"))
+        .where((F.col("score") >= MIN_SCORE) & F.col("valid"))
         .select("doc_id", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "score")
     )
 
