@@ -18,6 +18,9 @@ from sensorium.llm.shared import whole_text
 NEARBY = 40  # characters on each side in which words count
 RAISE = 0.35  # what such a word adds to a score
 MIN_SCORE = 0.5
+# What stands between the members of a list. They share the words around the list; any
+# other word between two matches gives the second one a context of its own.
+LISTED = r"[^\p{L}\p{N}\x00]*+(?:(?i:and|or)(?![\p{L}\p{N}])[^\p{L}\p{N}\x00]*+)?+"
 
 
 def digits(value: Column) -> Column:
@@ -123,9 +126,14 @@ def personal_spans(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFram
         # Every match has a character at least, so no more than NEARBY matches lie in reach.
         earlier = F.slice(spans, F.greatest(i - NEARBY, F.lit(0)) + 1, F.least(i, F.lit(NEARBY)))
         later = F.slice(spans, i + 2, F.lit(NEARBY))
-        before = F.concat(F.array_join(F.transform(earlier, lambda s: F.concat(s["before"]["tail"], s["value"])), ""), span["before"]["tail"])
-        after = F.concat(span["after"], F.array_join(F.transform(later, lambda s: F.concat(s["value"], s["after"])), ""))
-        return F.concat_ws(" ", F.right(before, F.lit(NEARBY)), F.left(after, F.lit(NEARBY)))
+        hidden = lambda s: F.repeat(F.lit("\0"), F.least(F.length(s["value"]), F.lit(NEARBY)))
+        before = F.concat(F.array_join(F.transform(earlier, lambda s: F.concat(s["before"]["tail"], hidden(s))), ""), span["before"]["tail"])
+        after = F.concat(span["after"], F.array_join(F.transform(later, lambda s: F.concat(hidden(s), s["after"])), ""))
+        return F.concat_ws(
+            " ",
+            F.regexp_extract(F.right(before, F.lit(NEARBY)), rf"[^\x00]*+(?:\x00++{LISTED})*+$", 0),
+            F.regexp_extract(F.left(after, F.lit(NEARBY)), rf"^(?:{LISTED}\x00++)*+[^\x00]*+", 0),
+        )
 
     def proposed(k: Kind) -> Column:
         gaps = F.split("text", k.pattern, -1)  # the text before, between and after the matches

@@ -95,12 +95,12 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert found == {0: "iban:0:27", 1: "iban:0:22", 2: "iban:0:18,iban:19:46,iban:47:78", 3: ""}
 
 
-def test_nearby_words_count_across_other_matches(spark):
+def test_members_of_a_list_share_the_words_around_it(spark):
     # Invented numbers.
-    texts = ["SSN: 123-45-6789, 987-65-4321, 111-22-3333", "123-45-6789; 987-65-4321 social", "123-45-6789" + " " * 40 + "ssn 987-65-4321"]
+    texts = ["SSN: 123-45-6789, 987-65-4321, 111-22-3333", "123-45-6789; 987-65-4321 social", "123-45-6789" + " " * 40 + "ssn 987-65-4321", "ssn 123-45-6789 and 987-65-4321, order 111-22-3333"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.spans for r in personal.personal_data(docs).collect()}
-    assert found == {0: "ssn:5:16,ssn:18:29,ssn:31:42", 1: "ssn:0:11,ssn:13:24", 2: "ssn:55:66"}
+    assert found == {0: "ssn:5:16,ssn:18:29,ssn:31:42", 1: "ssn:0:11,ssn:13:24", 2: "ssn:55:66", 3: "ssn:4:15,ssn:20:31"}
 
 
 def test_language_mixtures(spark, odd_docs):
