@@ -5,8 +5,10 @@ shards must stay the same size. Documents start dealt out evenly; in every round
 each group of linked documents names the shards that hold most of it, and its
 other members move there, as far as quotas let them: a shard takes as many
 documents as it has room for, and two shards may always exchange equal numbers.
-Documents without links then fill the room that is left. Members of a group are
-interchangeable, so a round moves counts per (group, shard), never single rows.
+Groups that are still spread over more shards than they need are then placed anew,
+the largest first, and documents without links fill the room that is left. Members
+of a group are interchangeable, so a round moves counts per (group, shard), never
+single rows.
 """
 
 from __future__ import annotations
@@ -67,6 +69,74 @@ def propagate(cells: DataFrame, capacity: list[int], rounds: int = ROUNDS) -> Da
     return cells
 
 
+def pack(counts: dict[int, int], room: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """Places for groups, given how many there are of each size, the largest first.
+
+    A group goes where it leaves the least room; one that fits nowhere fills the
+    emptiest shards, so fewer groups are split than there are shards. Returns (size,
+    first, until, shard, docs): the groups of this size numbered first to until - 1
+    each have docs documents in shard. The shards must have room for all.
+    """
+    room, places = list(room), []
+    for size in sorted(counts, reverse=True):
+        first = 0
+        while first < counts[size]:
+            n, rest = 1, size
+            while rest:
+                fitting = [t for t, free in enumerate(room) if free >= rest]
+                shard = min(fitting, key=room.__getitem__) if fitting else room.index(max(room))
+                if fitting and rest == size:
+                    n = min(counts[size] - first, room[shard] // size)
+                docs = min(rest, room[shard])
+                places.append((size, first, first + n, shard, docs))
+                room[shard] -= n * docs
+                rest -= docs
+            first += n
+    return places
+
+
+def settle(cells: DataFrame, capacity: list[int]) -> DataFrame:
+    """Place groups anew that are in more shards than they need. Takes and returns cells as ``propagate`` does.
+
+    If such groups do not all fit beside the others, all groups are placed anew,
+    provided that this leaves fewer needless parts.
+    """
+    needed = F.ceil(F.col("size") / F.lit(max(1, max(capacity))))
+    groups = materialize(cells.groupBy("grp", "size").agg((F.count("*") - needed).alias("extra")), "shard-spread")
+    sizes = groups.groupBy("size", (F.col("extra") > 0).alias("cut")).agg(F.count("*").alias("n"), F.sum("extra").alias("extra")).collect()
+    least = sum(r["extra"] for r in sizes)
+    if not least:
+        return cells
+    cut = groups.where("extra > 0").select("grp")
+    staying = cells.join(small_side(cut), "grp", "left_anti").groupBy("shard").agg(F.sum("docs").alias("docs")).collect()
+    loads = {r["shard"]: r["docs"] for r in staying}
+    chosen = None
+    for everything in (False, True):
+        counts = {}
+        for r in sizes:
+            if everything or r["cut"]:
+                counts[r["size"]] = counts.get(r["size"], 0) + r["n"]
+        places = pack(counts, [c if everything else c - loads.get(t, 0) for t, c in enumerate(capacity)])
+        extra = sum(until - first for _, first, until, _, _ in places) - sum(n * -(-size // max(capacity)) for size, n in counts.items())
+        if extra < least:
+            least, chosen = extra, (everything, counts, places)
+        if not least:
+            break
+    if chosen is None:
+        return cells
+    everything, counts, places = chosen
+    begins, begin = {}, 0
+    for size in sorted(counts):
+        begins[size] = begin
+        begin += counts[size]
+    rows = ", ".join(f"({size}L, {begins[size] + first}L, {begins[size] + until}L, {shard}, {docs}L)" for size, first, until, shard, docs in places)
+    table = cells.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS p(size, first, until, shard, docs)")
+    lifted = number_rows(groups.where(F.lit(everything) | (F.col("extra") > 0)).select("grp", "size"), ["size", "grp"])
+    placed = lifted.join(F.broadcast(table), "size").where("position >= first AND position < until").select("grp", "size", "shard", "docs")
+    kept = cells.limit(0) if everything else cells.join(small_side(cut), "grp", "left_anti")
+    return materialize(kept.select("grp", "size", "shard", "docs").unionByName(placed), "shard-cells")
+
+
 def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
     """Put every document into one of ``shards`` shards whose row counts differ by at most one.
 
@@ -101,7 +171,7 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
         F.pmod(F.col("grp") + F.col("k"), F.lit(shards)).cast("int").alias("shard"),
         F.expr(f"(size - k - 1) div {shards} + 1").alias("docs"),
     )
-    cells = propagate(cells, capacity, rounds)
+    cells = settle(propagate(cells, capacity, rounds), capacity)
     own = Window.partitionBy("grp").orderBy("shard")
     until = cells.withColumn("until", F.sum("docs").over(own)).groupBy("grp").agg(F.array_sort(F.collect_list(F.struct("until", "shard"))).alias("parts"))
     homes = materialize(groups.join(until, "grp").select("digest", "grp", "parts"), "shard-homes")

@@ -42,6 +42,22 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark, odd_docs):
     assert shards.balanced_shards(odd_docs.limit(0), 4).count() == 0
 
 
+def test_groups_take_no_more_shards_than_they_need(spark):
+    texts = ["hot"] * 400 + [f"many {i // 20}" for i in range(200)] + [f"pair {i // 2}" for i in range(200)] + [f"single {i}" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    homes, loads = {}, [0] * 40
+    for r in shards.balanced_shards(docs, 40).collect():
+        homes.setdefault(texts[r.doc_id], set()).add(r.shard)
+        loads[r.shard] += 1
+    assert loads == [30] * 40
+    assert len(homes.pop("hot")) == 14
+    assert {len(h) for h in homes.values()} == {1}
+
+
+def test_packing_splits_only_what_fits_nowhere():
+    assert shards.pack({2: 3, 5: 1}, [4, 3, 4]) == [(5, 0, 1, 0, 4), (5, 0, 1, 1, 1), (2, 0, 1, 1, 2), (2, 1, 3, 2, 2)]
+
+
 def test_quotas_never_overfill():
     allowed = shards.quotas({(0, 1): 5, (1, 0): 3, (2, 1): 4}, [0, 3, 0])
     assert allowed == {(0, 1): 5, (1, 0): 3, (2, 1): 1}
