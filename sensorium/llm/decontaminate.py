@@ -9,6 +9,9 @@ Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +30,28 @@ def word_list(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(whole_text(text)), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def seeds(words: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
+def short_masks(size: int, min_share: float = MIN_SHARE) -> set[tuple[int, ...]]:
+    """Masks of which one fits in a text of ``size`` words whichever words are substituted, as far as ``min_share`` allows.
+
+    The text is cut into two more blocks than words may differ, and each mask leaves
+    out as many blocks as words may differ.
+    """
+    wrong = max(n for n in range(size) if size - n >= min_share * size)
+    blocks = min(size, wrong + 2)
+    chosen = [[p for p in range(size) if p * blocks // size in kept] for kept in combinations(range(blocks), blocks - wrong)]
+    return {tuple(p - places[0] for p in places) for places in chosen}
+
+
+def seeds(words: Column, masks: Iterable[tuple[int, ...]]) -> Column:
     """(position, hash) of every mask at every position of a word list it fits in whole."""
     none = F.array().cast("array<struct<at:int,seed:bigint>>")
 
-    def of(number: int, mask: tuple[int, ...]) -> Column:
+    def of(mask: tuple[int, ...]) -> Column:
         last = F.size(words) - mask[-1] - 1
-        chosen = lambda at: F.xxhash64(F.lit(number), *[F.get(words, at + p) for p in mask])
+        chosen = lambda at: F.xxhash64(F.lit(sum(1 << p for p in mask)), *[F.get(words, at + p) for p in mask])
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda at: F.struct(at.alias("at"), chosen(at).alias("seed")))).otherwise(none)
 
-    return F.concat(*[of(number, mask) for number, mask in enumerate(masks)])
+    return F.concat(*[of(mask) for mask in masks])
 
 
 def best_window(equal: Column, window: Column) -> Column:
@@ -63,25 +78,30 @@ def benchmark_overlaps(
     A document overlaps a benchmark text if, at one offset, at least ``min_share``
     of ``window`` neighbouring words are equal (of the whole text if it is
     shorter). ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other
-    columns are ignored. Texts that are NULL, empty or shorter than the masks
-    overlap nothing. Returns doc_id, item_id, matched_words (the best window's
+    columns are ignored. Texts that are NULL or without words overlap nothing.
+    Benchmark texts shorter than ``window`` get masks for their length. Returns doc_id, item_id, matched_words (the best window's
     equal words) and position (the document's word where the benchmark text would
     begin), one row per overlapping pair; equal benchmark texts each get theirs.
     """
     items = benchmark.select("item_id", word_list(benchmark["text"]).alias("item_words"))
     passages = materialize(
-        items.where(F.size("item_words") > min(m[-1] for m in masks))
+        items.where(F.size("item_words") > 0)
         .groupBy("item_words")
         .agg(F.min(F.struct("item_id")).alias("first"))
         .select(F.xxhash64("item_words", "first").alias("passage"), "item_words"),
         "benchmark-passages",
     )
-    wanted = passages.select("passage", F.inline(seeds(F.col("item_words"), masks))).select(
+    size = F.size("item_words")
+    short = {r["n"]: short_masks(r["n"], min_share) for r in passages.where(size < window).select(size.alias("n")).distinct().collect()}
+    own = seeds(F.col("item_words"), masks)
+    for n, fitting in short.items():
+        own = F.when(size == n, seeds(F.col("item_words"), fitting)).otherwise(own)
+    wanted = passages.select("passage", F.inline(own)).select(
         "passage", F.col("at").alias("item_at"), "seed"
     )
     words = docs.select("doc_id", word_list(docs["text"]).alias("words"))
     hits = (
-        words.select("doc_id", F.inline(seeds(F.col("words"), masks)))
+        words.select("doc_id", F.inline(seeds(F.col("words"), dict.fromkeys([*masks, *(m for fitting in short.values() for m in fitting)]))))
         .join(small_side(wanted), "seed")
         .select("doc_id", "passage", (F.col("at") - F.col("item_at")).alias("position"))
         .distinct()

@@ -1,5 +1,6 @@
 import hashlib
 import re
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -24,6 +25,21 @@ def test_benchmark_passages_are_found_despite_substitutions(spark, odd_docs):
     assert decontaminate.drop_contaminated(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
 
 
+def test_short_benchmark_texts_are_found_with_every_allowed_substitution(spark):
+    items = [(n, [f"w{n}x{i}" for i in range(n)]) for n in range(1, 13)]
+    docs, expected = [], set()
+    for n, words in items:
+        allowed = n // 5
+        for wrong in [*combinations(range(n), allowed), tuple(range(allowed + 1))]:
+            if len(wrong) == allowed:
+                expected.add((len(docs), n))
+            docs.append((len(docs), " ".join(["before", *("other" if i in wrong else w for i, w in enumerate(words)), "after"])))
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items], "item_id long, text string")
+    found = decontaminate.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+    assert {r.position for r in found} == {1}
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(spark, odd_docs):
     texts = ["hot"] * 70 + [f"pair {i // 2}" for i in range(60)] + [f"single {i}" for i in range(73)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
