@@ -6,7 +6,8 @@ bit blocks, so each is filed once under every such choice of blocks, and only
 fingerprints filed together are compared. The comparison stores one bit of up to
 64 fingerprints per machine word and adds up differing bits for all of them at
 once, with two counters and an overflow mark kept as bit planes; a block of
-candidates is given up as soon as all of them exceed the radius.
+candidates is given up as soon as all of them exceed the radius, a fingerprint's
+own place among them aside.
 """
 
 from __future__ import annotations
@@ -74,16 +75,25 @@ def bit_planes(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view(np.uint64)
 
 
-def near(queries: np.ndarray, planes: np.ndarray, n: int, radius: int) -> np.ndarray:
+def near(queries: np.ndarray, planes: np.ndarray, n: int, radius: int, own: np.ndarray | None = None) -> np.ndarray:
     """(queries, n) booleans: which of the n sliced values differ in at most ``radius`` bits.
 
     The count of differing bits is kept as ``radius.bit_length()`` bit planes;
     a value whose count passes the radius is marked in ``over`` and stays so.
+    Words of 64 values are dropped once all are over for all queries. ``own`` has
+    each query's place if the queries are among the values: it never gets over, so
+    it does not keep its word.
     """
     digits = max(1, radius.bit_length())
     shape = (len(queries), planes.shape[1])
     count = [np.zeros(shape, np.uint64) for _ in range(digits)]
-    over = np.zeros(shape, np.uint64)
+    over, passed = np.zeros(shape, np.uint64), np.zeros(shape, np.uint64)
+    settled = np.zeros(shape, np.uint64)  # places that need no look: padding and the queries' own
+    if n % 64:
+        settled[:, -1] = ~np.uint64(0) << np.uint64(n % 64)
+    if own is not None:
+        settled[np.arange(len(own)), own // 64] |= np.uint64(1) << (own % 64).astype(np.uint64)
+    words = np.arange(shape[1])
     for bit in range(64):
         flipped = np.where((queries >> np.uint64(bit)) & np.uint64(1), ~np.uint64(0), np.uint64(0))
         carry = planes[bit][None, :] ^ flipped[:, None]
@@ -98,9 +108,16 @@ def near(queries: np.ndarray, planes: np.ndarray, n: int, radius: int) -> np.nda
                 equal = equal & (digit if (radius + 1) >> k & 1 else ~digit)
             past = past | equal
         over |= past
-        if bit % 8 == 7 and (over == ~np.uint64(0)).all():
-            break
-    found = np.unpackbits(np.ascontiguousarray(~over).view(np.uint8), axis=1, bitorder="little")
+        if bit % 8 == 7:
+            live = ((over | settled) != ~np.uint64(0)).any(0)
+            if not live.all():
+                passed[:, words[~live]] = over[:, ~live]
+                words, planes, over, settled = words[live], planes[:, live], over[:, live], settled[:, live]
+                count = [digit[:, live] for digit in count]
+            if not len(words):
+                break
+    passed[:, words] = over
+    found = np.unpackbits(np.ascontiguousarray(~passed).view(np.uint8), axis=1, bitorder="little")
     return found[:, :n].astype(bool)
 
 
@@ -111,14 +128,14 @@ def links_within(ids: np.ndarray, values: np.ndarray, radius: int) -> tuple[np.n
     compared with those that are not in a set yet.
     """
     n, planes, a, b = len(ids), bit_planes(values), [ids[:0]], [ids[:0]]
-    todo = np.concatenate([near(values[at : at + 256], planes, n, radius).sum(1) > 1 for at in range(0, n, 256)])
+    todo = np.concatenate([near(values[at : at + 256], planes, n, radius, np.arange(at, min(at + 256, n))).sum(1) > 1 for at in range(0, n, 256)])
     for root in np.flatnonzero(todo):
         front = np.array([root]) if todo[root] else ids[:0]
         todo[root] = False
         while len(front):
             hit = np.zeros(n, bool)
             for at in range(0, len(front), 256):
-                hit |= near(values[front[at : at + 256]], planes, n, radius).any(0)
+                hit |= near(values[front[at : at + 256]], planes, n, radius, front[at : at + 256]).any(0)
             front = np.flatnonzero(hit & todo)
             todo[front] = False
             a.append(ids[front])

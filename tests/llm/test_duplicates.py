@@ -57,7 +57,14 @@ def test_sliced_comparison_counts_bits():
     array = np.array(values, np.uint64)
     for radius in (0, 1, 2, 3, 4):
         expected = [[(a ^ b).bit_count() <= radius for b in values] for a in values]
-        assert (simhash.near(array, simhash.bit_planes(array), len(array), radius) == expected).all()
+        for own in (None, np.arange(len(array))):
+            assert (simhash.near(array, simhash.bit_planes(array), len(array), radius, own) == expected).all()
+
+
+def test_comparison_ends_when_all_others_are_too_far():
+    values = np.array([0, 0xFF], np.uint64)
+    first_planes = simhash.bit_planes(values)[:8]  # reading any further plane would fail
+    assert simhash.near(values, first_planes, 2, 2, np.arange(2)).tolist() == [[True, False], [False, True]]
 
 
 def test_links_connect_what_brute_force_connects(spark):
