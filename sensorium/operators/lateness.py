@@ -8,8 +8,9 @@ its end.
 
 The watermark is a running maximum over the whole topic. It is computed
 without gathering the topic in one task: the greatest event time of each
-arrival second is taken first, a running maximum over that small table gives
-each second its starting watermark, and rows are ordered only within a second.
+arrival second is taken first, running maxima over the days and over the seconds
+of each day give each second its starting watermark, and rows are ordered only
+within a second.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from sensorium.session import materialize
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 WATERMARK_DELAY_MS = 5_000
 SECOND_MS = 1_000
+DAY_MS = 86_400_000
 
 
 def with_max_before(readings: DataFrame, value: str, out: str) -> DataFrame:
@@ -41,8 +43,13 @@ def with_max_before(readings: DataFrame, value: str, out: str) -> DataFrame:
     rows = materialize(readings.withColumn("_second", second), "arrivals")
     # One row for each second of the topic's span.
     maxima = rows.groupBy("_second").agg(F.max(value).alias("_max"))
-    earlier = F.max("_max").over(Window.orderBy("_second").rowsBetween(Window.unboundedPreceding, -1))
-    starts = broadcast_if_small(maxima.select("_second", earlier.alias("_before_second")))
+    maxima = maxima.withColumn("_day", floor_ms("_second", DAY_MS))
+    days = maxima.groupBy("_day").agg(F.max("_max").alias("_max"))
+    earlier_days = F.max("_max").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+    days = F.broadcast(days.select("_day", earlier_days.alias("_before_day")))
+    earlier = F.max("_max").over(Window.partitionBy("_day").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1))
+    seconds = maxima.select("_day", "_second", earlier.alias("_before_in_day")).join(days, "_day")
+    starts = broadcast_if_small(seconds.select("_second", F.greatest("_before_day", "_before_in_day").alias("_before_second")))
     within = Window.partitionBy("_second").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     ranked = rows.withColumn("_before_row", F.max(value).over(within)).join(starts, "_second")
     return ranked.withColumn(out, F.greatest("_before_second", "_before_row")).drop("_second", "_before_second", "_before_row")
