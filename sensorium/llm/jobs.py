@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.llm import decontaminate, exact, katz, language, personal, pieces, shards, simhash, tokenfiles, urls
+from sensorium.llm import decontaminate, exact, katz, language, personal, pieces, secrets, shards, simhash, tokenfiles, urls
 from sensorium.sources.tables import read_table
 
 
@@ -90,3 +90,8 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
     return tokenfiles.tokenise_to_files(read_table(spark, data_dir, "documents"), definition)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens."""
+    return secrets.secrets(read_table(spark, data_dir, "documents"))
