@@ -59,12 +59,16 @@ def classify_lateness(
     joined: DataFrame,
     window_ms: int = MINUTE_MS,
     delay_ms: int = WATERMARK_DELAY_MS,
+    earlier_max: int | None = None,
 ) -> DataFrame:
     """Joined readings (known type, non-null event_time) with their watermark and lateness.
 
     Adds window_start_ms, watermark_ms (NULL before the first reading) and late.
+    ``earlier_max`` is the greatest event time of readings that arrived before all of these.
     """
     with_max = with_max_before(joined, "event_time", "_max_before")
+    if earlier_max is not None:
+        with_max = with_max.withColumn("_max_before", F.greatest("_max_before", F.lit(earlier_max)))
     return with_max.select(
         "*",
         floor_ms("event_time", window_ms).alias("window_start_ms"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorium.operators import decode, enrich
 from sensorium.plans import reference_sql as R
 from sensorium.operators.dimension import merge_insert_if_absent
+from sensorium.session import write_table
 from sensorium.sources import tables
 from sensorium.sources.kafka import records_from_position
 from sensorium.schemas import EVENT_FIELDS
@@ -33,9 +34,12 @@ def decode_sensor_messages_strict(spark: SparkSession, data_dir: str) -> DataFra
     return decode.require_objects(records).select("kafka_partition", "kafka_offset", "ok", *EVENT_FIELDS)
 
 
-def sensor_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records set aside because their value is not one JSON object, with the reason."""
-    return decode.quarantined(tables.sensor_messages(spark, data_dir))
+def sensor_message_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The records set aside because their value is not one JSON object, with the reason.
+
+    Writes them as a table, to ``out_dir`` or a new folder, and returns that table.
+    """
+    return write_table(decode.quarantined(tables.sensor_messages(spark, data_dir)), out_dir, "quarantined-messages")
 
 
 def decode_field_report(spark: SparkSession, data_dir: str) -> DataFrame:

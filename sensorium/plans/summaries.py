@@ -19,6 +19,7 @@ from sensorium.operators.window_functions import SUMMARY_ROW_SCHEMA, summary_row
 from sensorium.operators.median import exact_medians
 from sensorium.plans import reference_sql as R
 from sensorium.plans.readings import decoded_readings
+from sensorium.session import write_table
 from sensorium.sources import tables
 
 PUBLISHED_ZONE = "+03:00"
@@ -28,10 +29,13 @@ def _inputs(spark: SparkSession, data_dir: str):
     return decoded_readings(spark, data_dir), tables.device_types(spark, data_dir)
 
 
-def minute_type_summary_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill of the published summary: every event-time minute and type with joined readings."""
+def minute_type_summary_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backfill of the published summary: every event-time minute and type with joined readings.
+
+    Writes it as a table, to ``out_dir`` or a new folder, and returns that table.
+    """
     readings, dim = _inputs(spark, data_dir)
-    return windows.type_window_summary(readings, dim, MINUTE_MS)
+    return write_table(windows.type_window_summary(readings, dim, MINUTE_MS), out_dir, "minute-type-summary")
 
 
 def minute_type_summary_zoned(spark: SparkSession, data_dir: str, zone: str = PUBLISHED_ZONE) -> DataFrame:

@@ -60,6 +60,14 @@ def materialize(df, name: str):
     return df.sparkSession.read.parquet(path)
 
 
+def write_table(df, path: str | None, name: str):
+    """Write ``df`` as a new Parquet table at ``path``, or in a fresh folder, and return the stored table."""
+    if path is None:
+        return materialize(df, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def spread(df, keys: list[str], min_partitions: int | None = None):
     """Hash-partition ``df`` on ``keys`` when it has fewer partitions than the cluster has cores.
 
