@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.shared import in_slices, small_side
+from sensorium.llm.shared import in_slices, map_texts, small_side
 from sensorium.session import materialize
 
 UNDETERMINED = "und"
@@ -61,7 +61,7 @@ def trigram_counts(labelled: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(cells), pa.string()), pa.array(cells), pa.array(n[cells])], ["lang", "cell", "n"])
 
     rows = labelled.where(F.col("lang").isNotNull()).select("text", F.col("lang").cast("string"))
-    return rows.mapInArrow(run, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
+    return map_texts(rows, run, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
 
 
 def language_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -126,7 +126,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "languages"])
 
     schema = "doc_id long, lang_pred string, score double, languages array<string>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), run, schema)
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:

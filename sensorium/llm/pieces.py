@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.shared import in_slices
+from sensorium.llm.shared import in_slices, map_texts
 
 SPACE = "▁"
 # Encoded parts of texts, and pairs of tokens, that a process remembers before it starts afresh (about 70 MB).
@@ -164,7 +164,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 texts.append(own.decode(ids[-1]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(texts)], ["doc_id", "ids", "text"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, text string")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, ids array<int>, text string")
 
 
 def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:
@@ -185,4 +185,4 @@ def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:
             )
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), run, schema)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.shared import in_slices, whole_text
+from sensorium.llm.shared import in_slices, map_texts, whole_text
 from sensorium.session import materialize
 
 REACH = 200  # characters between two parts that may still belong together
@@ -107,7 +107,7 @@ def credential_parts(docs: DataFrame, kinds: tuple[Part, ...] = PARTS) -> DataFr
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(docs["text"]).alias("text"))
-    return texts.mapInArrow(run, "doc_id long, scope int, kind int, start int, end int")
+    return map_texts(texts, run, "doc_id long, scope int, kind int, start int, end int")
 
 
 def _one_of(kinds: tuple[Part, ...], test) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,8 @@ from sensorium.session import materialize
 BROADCAST_ROWS = 500_000
 # Texts that a Python process holds as strings at a time.
 TEXTS_AT_ONCE = 500
+# Size of the batches in which texts go to Python. Every task holds a few of them outside the heap.
+BATCH_BYTES = 4 << 20
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -21,6 +23,12 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def map_texts(texts: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow`` over rows that may hold long texts, in batches of ``BATCH_BYTES`` (a setting of the session)."""
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return texts.mapInArrow(run, schema)
+
+
 def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches' rows, ``TEXTS_AT_ONCE`` at a time."""
     for batch in batches:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorium.llm.components import connected_components
-from sensorium.llm.shared import in_slices, small_side
+from sensorium.llm.shared import in_slices, map_texts, small_side
 from sensorium.session import materialize
 
 SHINGLE_WORDS = 3
@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             found = np.array([fingerprint(t, words) for t in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
 
-    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fp long")
+    return map_texts(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, fp long")
 
 
 def bit_planes(values: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorium.llm.shared import map_texts
 from sensorium.session import fresh_run_dir
 
 END = 2  # the id that closes each document
@@ -225,7 +226,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, block_ids: int
             yield block(held)
 
     ordered = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(run, FILE_SCHEMA).write.parquet(path)
+    map_texts(ordered, run, FILE_SCHEMA).write.parquet(path)
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
