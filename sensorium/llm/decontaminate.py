@@ -23,6 +23,12 @@ from sensorium.session import materialize
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
 WINDOW = 13
 MIN_SHARE = 0.8
+# Benchmark texts of fewer words prove nothing against a document that holds them.
+PROVING_WORDS = 8
+# Benchmark seeds and the bytes of benchmark texts that are sent whole to every executor.
+BROADCAST_SEEDS, BROADCAST_BYTES = 2_000_000, 64 << 20
+# Hits of so many stretches of ``WINDOW`` words are looked at together.
+STRETCHES = 256
 
 
 def word_list(text: Column) -> Column:
@@ -79,18 +85,15 @@ def benchmark_overlaps(
     of ``window`` neighbouring words are equal (of the whole text if it is
     shorter). ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other
     columns are ignored. Texts that are NULL or without words overlap nothing.
-    Benchmark texts shorter than ``window`` get masks for their length. Returns doc_id, item_id, matched_words (the best window's
-    equal words) and position (the document's word where the benchmark text would
-    begin), one row per overlapping pair; equal benchmark texts each get theirs.
+    Benchmark texts shorter than ``window`` get masks for their length. Returns
+    doc_id, item_id, matched_words (the best window's equal words) and position (the
+    document's word where the benchmark text would begin), one row per overlapping
+    pair; equal benchmark texts each get theirs. Without documents or benchmark
+    texts the result is empty.
     """
     items = benchmark.select("item_id", word_list(benchmark["text"]).alias("item_words"))
-    passages = materialize(
-        items.where(F.size("item_words") > 0)
-        .groupBy("item_words")
-        .agg(F.min(F.struct("item_id")).alias("first"))
-        .select(F.xxhash64("item_words", "first").alias("passage"), "item_words"),
-        "benchmark-passages",
-    )
+    items = materialize(items.where(F.size("item_words") > 0).withColumn("passage", F.xxhash64("item_words")), "benchmark-items")
+    passages = materialize(items.select("passage", "item_words").distinct(), "benchmark-passages")
     size = F.size("item_words")
     short = {r["n"]: short_masks(r["n"], min_share) for r in passages.where(size < window).select(size.alias("n")).distinct().collect()}
     own = seeds(F.col("item_words"), masks)
@@ -100,33 +103,48 @@ def benchmark_overlaps(
         "passage", F.col("at").alias("item_at"), "seed"
     )
     words = docs.select("doc_id", word_list(docs["text"]).alias("words"))
+    # A stretch of a copied passage is looked at once, however many seeds it holds.
     hits = (
         words.select("doc_id", F.inline(seeds(F.col("words"), dict.fromkeys([*masks, *(m for fitting in short.values() for m in fitting)]))))
-        .join(small_side(wanted), "seed")
-        .select("doc_id", "passage", (F.col("at") - F.col("item_at")).alias("position"))
+        .join(small_side(wanted, BROADCAST_SEEDS), "seed")
+        .select("doc_id", "passage", (F.col("at") - F.col("item_at")).alias("position"), F.expr(f"int(at div {window})").alias("stretch"))
         .distinct()
     )
     hits = materialize(hits, "benchmark-hits")
+    by_doc = materialize(
+        hits.groupBy("doc_id", F.expr(f"stretch div {STRETCHES}")).agg(F.collect_list(F.struct("passage", "position", "stretch")).alias("hits")).select("doc_id", "hits"),
+        "hit-documents",
+    )
     hit_docs = docs.select("doc_id", "text").join(small_side(hits.select("doc_id").distinct()), "doc_id", "left_semi")
-    met = (
-        hit_docs.select("doc_id", word_list(F.col("text")).alias("words"))
-        .join(hits, "doc_id")
-        .join(small_side(passages), "passage")
+
+    def around(words: Column) -> Column:
+        """The words near each hit, as far as the passage would reach; ``start`` is their place in the document."""
+
+        def cut(hit: Column) -> Column:
+            start = F.greatest(hit["position"], (hit["stretch"] - 1) * window, F.lit(0))
+            near = F.slice(words, start + 1, (hit["stretch"] + 2) * window - start)
+            return F.struct(hit["passage"].alias("passage"), hit["position"].alias("position"), start.alias("start"), near.alias("theirs"))
+
+        return F.transform("hits", cut)
+
+    # Wrapped in a list of one, a text is split once and not again for each of its hits.
+    once = F.get(F.transform(F.array(word_list(F.col("text"))), around), F.lit(0))
+    bytes_held = passages.agg(F.sum(F.octet_length(F.array_join("item_words", " ")))).first()[0] or 0
+    met = hit_docs.join(by_doc, "doc_id").select("doc_id", F.inline(once)).join(
+        F.broadcast(passages) if bytes_held <= BROADCAST_BYTES else passages, "passage"
     )
-    begin = F.greatest(F.col("position"), F.lit(0))
-    theirs = F.slice("words", begin + 1, F.size("item_words") - (begin - F.col("position")))
-    ours = F.slice("item_words", begin - F.col("position") + 1, F.size(theirs))
-    equal = F.zip_with(theirs, ours, lambda a, b: (a == b).cast("int"))
+    ours = F.slice("item_words", F.col("start") - F.col("position") + 1, F.size("theirs"))
+    equal = F.zip_with("theirs", ours, lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int"))
     size = F.least(F.lit(window), F.size("item_words"))
-    matched = met.select("doc_id", "item_words", "position", size.alias("size"), equal.alias("equal")).withColumn(
+    matched = met.select("doc_id", "passage", "position", size.alias("size"), equal.alias("equal")).withColumn(
         "matched_words", best_window(F.col("equal"), F.col("size"))
     )
     best = (
         matched.where(F.col("matched_words") >= F.lit(min_share) * F.col("size"))
-        .groupBy("doc_id", "item_words")
+        .groupBy("doc_id", "passage")
         .agg(F.max(F.struct("matched_words", (-F.col("position")).alias("back"))).alias("best"))
     )
-    return best.join(small_side(items), "item_words").select(
+    return best.join(small_side(items.select("passage", "item_id")), "passage").select(
         "doc_id", "item_id", F.col("best.matched_words").alias("matched_words"), (-F.col("best.back")).alias("position")
     )
 
@@ -142,7 +160,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs``, all columns, without the documents that overlap the benchmark."""
-    found = materialize(benchmark_overlaps(docs, benchmark).select("doc_id").distinct(), "contaminated")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, proving_words: int = PROVING_WORDS) -> DataFrame:
+    """``docs``, all columns, without the documents that overlap the benchmark.
+
+    Benchmark texts of fewer than ``proving_words`` words cost no document its place.
+    """
+    proving = benchmark.where(F.size(word_list(benchmark["text"])) >= proving_words)
+    found = materialize(benchmark_overlaps(docs, proving).select("doc_id").distinct(), "contaminated")
     return docs.join(small_side(found), "doc_id", "left_anti").select(docs.columns)

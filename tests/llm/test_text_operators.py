@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from itertools import combinations
 
@@ -40,6 +41,42 @@ def test_short_benchmark_texts_are_found_with_every_allowed_substitution(spark):
     assert {r.position for r in found} == {1}
 
 
+def plain_overlap(words, item):
+    """The most equal words in a window at one offset, and the least such offset; none below four fifths."""
+    size, best = min(13, len(item)), None
+    for position in range(-len(item) + 1, len(words)):
+        equal = [0 <= position + i < len(words) and words[position + i] == w for i, w in enumerate(item)]
+        most = max(sum(equal[i : i + size]) for i in range(len(item) - size + 1))
+        if most >= 0.8 * size and (best is None or most > best[0]):
+            best = (most, position)
+    return best
+
+
+def test_overlaps_match_every_offset(spark):
+    random.seed(6)
+    items = [[f"w{random.randrange(9)}" for _ in range(n)] for n in (1, 2, 9, 13, 14, 40, 90)]
+    docs = []
+    for _ in range(60):
+        item = random.choice(items)
+        start = random.randrange(len(item))
+        copied = [w if random.random() < 0.9 else "x" for w in item[start:]]
+        docs.append([f"v{random.randrange(40)}" for _ in range(random.randrange(60))] + copied + ["w1"] * random.randrange(3))
+    expected = {(d, i): plain_overlap(words, item) for d, words in enumerate(docs) for i, item in enumerate(items)}
+    found = decontaminate.benchmark_overlaps(
+        spark.createDataFrame([(d, " ".join(words)) for d, words in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id): (r.matched_words, r.position) for r in found} == {k: v for k, v in expected.items() if v}
+
+
+def test_a_benchmark_text_of_one_word_costs_no_document(spark):
+    docs = spark.createDataFrame([(1, "the " * 50_000), (2, "other words")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "the"), (2, "of the")], "item_id long, text string")
+    assert [(r.doc_id, r.n_items, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()] == [(1, 1, 1)]
+    assert decontaminate.drop_contaminated(docs, benchmark).count() == 2
+    assert decontaminate.contaminated(docs.limit(0), benchmark).count() == 0
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(spark, odd_docs):
     texts = ["hot"] * 70 + [f"pair {i // 2}" for i in range(60)] + [f"single {i}" for i in range(73)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
