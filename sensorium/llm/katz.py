@@ -96,7 +96,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     only token); other columns are ignored. Returns doc_id, held_out, n_tokens,
     n_known (tokens seen in training), train_tokens, base_score (the plain word
     model with 0.1 added to each count) and score. Without training texts every
-    token is unseen.
+    token is unseen; an empty table gives an empty result.
     """
     pairs = word_pairs(docs, training)
     model, total = pair_model(pairs)

@@ -53,9 +53,12 @@ def trigram_counts(labelled: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in in_slices(batches):
+            cells: dict[str, list[np.ndarray]] = {}
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                counts.setdefault(lang, np.zeros(CELLS, np.int64))
-                counts[lang] += np.bincount(trigrams(text), minlength=CELLS)
+                cells.setdefault(lang, []).append(trigrams(text))
+            for lang, own in cells.items():
+                n = np.bincount(np.concatenate(own), minlength=CELLS)
+                counts[lang] = counts[lang] + n if lang in counts else n
         for lang, n in counts.items():
             cells = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(cells), pa.string()), pa.array(cells), pa.array(n[cells])], ["lang", "cell", "n"])
@@ -108,7 +111,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id and text; other columns are ignored. Returns doc_id,
     lang_pred (``und`` for a text that is NULL or has no letter), score (its share
-    of the text, 0 for ``und``) and languages (all languages found, by share).
+    of the text, 0 for ``und``) and languages (all languages found, by share). An
+    empty table gives an empty result.
     """
     langs, model = language_model(labelled)
     shared = docs.sparkSession.sparkContext.broadcast((langs, model))

@@ -2,12 +2,14 @@
 
 Host names run words together. A unigram model of the pages' own words splits
 them (Viterbi: the most likely split of each name), and multinomial naive Bayes
-scores the words of host and path. It learns from the URLs that the rules decide.
+scores the words of host and path. It learns from the URLs that the rules decide,
+but not from the words that the rules themselves name.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -82,11 +84,12 @@ def segment_names(names: DataFrame, words: DataFrame) -> DataFrame:
     held by one machine.
     """
     total = words.agg(F.sum("n")).first()[0] or 1
-    parts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("at")).select(
-        "name", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("at") + 1))).alias("length")
-    )
-    known = parts.withColumn("word", F.substring("name", F.col("at"), F.col("length"))).join(words, "word")
-    arcs = known.groupBy("name").agg(F.collect_list(F.struct((F.col("at") - 1).alias("start"), "length", F.log(F.col("n") / total).alias("value"))).alias("arcs"))
+    # Parts carry a hash of their name, not the name, so a long one costs no more than its letters.
+    names = names.withColumn("id", F.xxhash64("name"))
+    cut = F.transform(F.sequence(F.lit(1), F.length("name")), lambda at: F.struct(at.alias("at"), F.substring("name", at, F.lit(LONGEST_WORD)).alias("rest")))
+    parts = names.select("id", F.inline(cut)).select("id", "at", "rest", F.explode(F.sequence(F.lit(1), F.length("rest"))).alias("length"))
+    known = parts.select("id", "at", "length", F.substring("rest", F.lit(1), F.col("length")).alias("word")).join(words, "word")
+    arcs = known.groupBy("id").agg(F.collect_list(F.struct((F.col("at") - 1).alias("start"), "length", F.log(F.col("n") / total).alias("value"))).alias("arcs"))
     unknown = -math.log(total)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +98,7 @@ def segment_names(names: DataFrame, words: DataFrame) -> DataFrame:
             found = [best_split(name, sorted(tuple(a.values()) for a in arcs or ()), unknown) for name, arcs in rows]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["name", "words"])
 
-    return names.join(arcs, "name", "left").select("name", "arcs").mapInArrow(run, "name string, words array<string>")
+    return names.join(arcs, "id", "left").select("name", "arcs").mapInArrow(run, "name string, words array<string>")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
@@ -106,7 +109,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     (``allow`` or ``block``: the rule's, else the classifier's) and score (the
     classifier's log-odds for blocking, NULL where a rule decides). URLs without
     a learned word are judged by how often the rules block; if the rules fit no
-    URL of one verdict, the other one holds for all, and ``allow`` without any.
+    URL of one verdict, the other one holds for all, and ``allow`` without any. An
+    empty table gives an empty result.
     """
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -115,7 +119,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     labels = F.split("host", "[^a-z]+")
     hosts = urls.select("host").distinct()
     names = hosts.select(F.explode(labels).alias("name")).where("name <> ''").distinct()
-    split = materialize(segment_names(names, word_counts(pages)), "host-words")
+    split = materialize(segment_names(names, materialize(word_counts(pages), "page-words")), "host-words")
     host_words = (
         hosts.select("host", F.explode(labels).alias("name"))
         .join(small_side(split), "name")
@@ -127,7 +131,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     # Words of the path and the lengths of its numbers.
     path_words = F.transform(F.split(F.lower("path"), r"[^\p{L}\p{N}]+"), lambda w: F.when(w.rlike("^[0-9]+$"), F.concat(F.lit("#"), F.length(w))).otherwise(w))
     both = F.concat(F.coalesce("host_words", F.array().cast("array<string>")), path_words)
-    tokens = urls.join(small_side(host_words), "host", "left").select("page_id", "rule", F.explode(both).alias("word")).where("word <> ''")
+    # The words that the rules name say no more than the rules, so they judge no other URL.
+    named = re.findall(r"[^\W_]+", " ".join(rules).lower())
+    tokens = urls.join(small_side(host_words), "host", "left").select("page_id", "rule", F.explode(both).alias("word"))
+    tokens = tokens.where((F.col("word") != "") & ~F.col("word").isin(named))
 
     blocking = F.col("rule").isin([r for r, verdict in rules.items() if verdict == BLOCK])
     ruled = urls.where("rule IS NOT NULL").agg(F.count_if(blocking).alias("block"), F.count_if(~blocking).alias("allow")).first()
