@@ -4,9 +4,8 @@ Two words that differ by one edit share most of their letter pairs (bigrams). Of
 few rarest bigrams of a word, its prefix, two that do not overlap are chosen as its
 pivots; a single edit leaves one of them whole. Pivots are looked up among the
 prefixes of the other words, and only where their position allows it: the edit
-lies to one side of the surviving bigram, so the word is unchanged from its
-beginning up to that bigram, or from that bigram to its end. Pairs found this way
-are verified.
+lies to one side of the surviving bigram, so on the other side the word is
+unchanged, and so it is beyond the other pivot. Pairs found this way are verified.
 """
 
 from __future__ import annotations
@@ -30,6 +29,9 @@ MIN_COUNT = 2
 TIMES = 10
 # An edit spoils two bigrams of a word at most, so the three rarest hold one that survives.
 PREFIX = 3
+# So many letters beyond the other pivot are looked up as well, as far as the word has them.
+BEYOND = (0, 1, 3)
+APART = 1.5
 # Bigrams are counted in so many cells, whatever the alphabet; pairs of Latin-1 letters have one each.
 CELLS = 1 << 16
 
@@ -40,12 +42,8 @@ def document_words(docs: DataFrame, least: int = MIN_LETTERS) -> DataFrame:
     return docs.select("doc_id", F.explode(runs).alias("word")).select("doc_id", F.translate("word", CAPITALS, SMALL).alias("word"))
 
 
-def _codes(word: str) -> list[int]:
-    return [*map(ord, word)]
-
-
-def bigram_ranks(words: DataFrame) -> np.ndarray:
-    """The place of each bigram cell in the order from rare to frequent, over all rows of ``words`` (word).
+def bigram_counts(words: DataFrame) -> np.ndarray:
+    """How often each bigram cell occurs in all rows of ``words`` (word).
 
     There are ``CELLS`` numbers, however many words.
     """
@@ -63,9 +61,7 @@ def bigram_ranks(words: DataFrame) -> np.ndarray:
     counts = np.zeros(CELLS, np.int64)
     for cell, n in found:
         counts[cell] = n
-    ranks = np.empty(CELLS, np.int64)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(CELLS)
-    return ranks
+    return counts
 
 
 def prefix_bigrams(word: str, ranks: list[int]) -> list[tuple[int, int]]:
@@ -74,62 +70,75 @@ def prefix_bigrams(word: str, ranks: list[int]) -> list[tuple[int, int]]:
     An edit can put two further copies of a repeated bigram before the one that
     survives, so copies of the last bigram count up to two places beyond ``PREFIX``.
     """
-    codes = _codes(word)
+    codes = [*map(ord, word)]
     # The order of a bigram: its cell's rank, then its letters.
     grams = sorted((ranks[(a * 256 + b) % CELLS] << 42 | a << 21 | b, at) for at, (a, b) in enumerate(zip(codes, codes[1:], strict=False)))
-    last = grams[min(PREFIX, len(grams)) - 1][0]
+    last = grams[PREFIX - 1][0]
     return [gram for k, gram in enumerate(grams[: PREFIX + 2]) if k < PREFIX or gram[0] == last]
 
 
-def pivots(grams: list[tuple[int, int]]) -> set[int]:
-    """The positions of the two bigrams that are rarest together and do not overlap.
+def pivots(places: list[tuple[int, float]]) -> tuple[int, int]:
+    """The positions of the two bigrams to look up, from at least three (position, price).
 
-    Dynamic programming from left to right: ``one`` is the best single bigram that
-    ended before the present one begins, and ``best`` the best pair so far.
+    They must not overlap, and the sum of their prices and of ``APART`` for each
+    letter from one to the other is least: rare bigrams close to each other leave the
+    most letters known. Dynamic programming from left to right keeps the best first
+    bigram that ended before the present one begins, and the best pair so far.
     """
-    placed = sorted((at, order >> 42) for order, at in grams)
-    one, best, waiting = None, None, []
-    for at, rank in placed:
-        while waiting and waiting[0][0] + 2 <= at:
-            before = waiting.pop(0)
-            if one is None or before[1] < one[1]:
-                one = before
-        if one is not None and (best is None or one[1] + rank < best[0]):
-            best = (one[1] + rank, {one[0], at})
-        waiting.append((at, rank))
-    return best[1] if best else {at for at, _ in placed}
-
-
-def _hash(side: str, part: str) -> int:
-    value = xxhash.xxh64_intdigest(f"{side}{part}")
-    return value - (1 << 64) if value >> 63 else value
+    first, best, waiting = None, None, []
+    for at, price in sorted(places):
+        waiting.append((price - APART * at, at))
+        while waiting[0][1] + 2 <= at:
+            ended = waiting.pop(0)
+            first = ended if first is None else min(first, ended)
+        if first is not None:
+            pair = (first[0] + price + APART * at, first[1], at)
+            best = pair if best is None else min(best, pair)
+    return best[1:]
+
+
+def sides(word: str, at: int) -> Iterator[tuple[str, int, str]]:
+    """What is unchanged if an edit spares the bigram at ``at``: (direction, letters beyond, text).
+
+    The word up to the bigram's end and the last letters, or the word from the
+    bigram on and the first letters, for each number of letters in ``BEYOND``.
+    """
+    for k in BEYOND:
+        if k <= len(word) - at - 2:
+            yield "<", k, f"<{k}{word[: at + 2]}{word[len(word) - k :]}"
+        if k <= at:
+            yield ">", k, f">{k}{word[at:]}{word[:k]}"
 
 
 def filed_words(words: DataFrame) -> DataFrame:
-    """Every word of ``words`` (word, n) under the unchanged side that each bigram of its prefix allows.
+    """Every word of ``words`` (word, n) under all that the bigrams of its prefix allow to be unchanged.
 
-    Returns side (a hash of the letters up to the bigram's end, or from its start),
-    word, n, last (the order of the prefix's last bigram) and pivot.
+    Returns side (a hash of the unchanged text), word, n, last (the order of the
+    prefix's last bigram) and asks: whether other words are looked up there. An edit
+    is to the right of both pivots, to the left of both, or between their outer ends.
     """
-    shared = words.sparkSession.sparkContext.broadcast(bigram_ranks(words))
+    shared = words.sparkSession.sparkContext.broadcast(bigram_counts(words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = shared.value.tolist()
+        ranks = np.empty(CELLS, np.int64)
+        ranks[np.argsort(shared.value, kind="stable")] = np.arange(CELLS)
+        prices, ranks = np.log(np.sort(shared.value) + 1.0).tolist(), ranks.tolist()
         for batch in batches:
             rows = []
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 grams = prefix_bigrams(word, ranks)
-                chosen, last = pivots(grams[:PREFIX]), grams[min(PREFIX, len(grams)) - 1][0]
+                last = grams[PREFIX - 1][0]
+                a, b = pivots([(at, prices[order >> 42]) for order, at in grams[:PREFIX]])
+                right, left = (max(k for k in BEYOND if k <= room) for room in (len(word) - b - 2, a))
+                asking = {(a, ">", 0), (b, "<", 0), (a, "<", right), (b, ">", left)}
                 for _, at in grams:
-                    rows.append((_hash("<", word[: at + 2]), word, n, last, at in chosen))
-                    rows.append((_hash(">", word[at:]), word, n, last, at in chosen))
+                    for direction, k, text in sides(word, at):
+                        rows.append((xxhash.xxh64_intdigest(text) - (1 << 63), word, n, last, (at, direction, k) in asking))
             kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [()] * 5, kinds, strict=True)],
-                ["side", "word", "n", "last", "pivot"],
-            )
+            columns = zip(*rows, strict=True) if rows else [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["side", "word", "n", "last", "asks"])
 
-    return words.select("word", "n").mapInArrow(run, "side long, word string, n long, last long, pivot boolean")
+    return words.select("word", "n").mapInArrow(run, "side long, word string, n long, last long, asks boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -138,7 +147,7 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` (word, n) holds distinct words of at least four letters.
     """
     filed = materialize(filed_words(words), "filed-words")
-    asking, other = filed.where("pivot").alias("a"), filed.alias("b")
+    asking, other = filed.where("asks").alias("a"), filed.alias("b")
     # The word whose prefix ends earlier asks: its surviving pivot lies in the other's prefix.
     meets = F.expr("a.side = b.side AND (a.last < b.last OR a.last = b.last AND a.word < b.word)")
     close = F.expr("abs(length(a.word) - length(b.word)) <= 1 AND levenshtein(a.word, b.word, 1) = 1")

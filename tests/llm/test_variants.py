@@ -55,12 +55,10 @@ def test_forms_are_followed_to_the_last(spark):
 def test_pivots_are_the_cheapest_pair_apart():
     random.seed(9)
     for _ in range(300):
-        places = random.sample(range(12), 5)
-        grams = [(random.randrange(50) << 42, at) for at in places]
-        rank = {at: order >> 42 for order, at in grams}
-        pairs = [{a, b} for a in places for b in places if b - a >= 2]
-        chosen = variants.pivots(grams)
-        assert chosen in pairs and sum(map(rank.get, chosen)) == min(sum(map(rank.get, p)) for p in pairs)
+        price = {at: random.randrange(20) for at in random.sample(range(12), 3 + random.randrange(3))}
+        cost = lambda a, b: price[a] + price[b] + variants.APART * (b - a)
+        a, b = variants.pivots([*price.items()])
+        assert b - a >= 2 and cost(a, b) == min(cost(a, b) for a in price for b in price if b - a >= 2)
 
 
 def test_words_of_odd_texts(spark, odd_docs):
