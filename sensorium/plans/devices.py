@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorium.functions.timefns import DAY_MS, HOUR_MS
-from sensorium.operators import archive, devices
+from sensorium.operators import archive, devices, register
 from sensorium.plans import reference_sql as R
 from sensorium.plans.readings import decoded_readings
-from sensorium.session import fresh_run_dir
+from sensorium.session import fresh_run_dir, write_table
 from sensorium.sources import tables
 
 
@@ -31,6 +34,25 @@ def sensor_reading_archive(spark: SparkSession, data_dir: str, out_dir: str | No
     return archive.add_to_archive(tables.sensor_messages(spark, data_dir), f"{out}/readings", f"{out}/quarantine")
 
 
+def device_register(spark: SparkSession, data_dir: str, folder: str | None = None, loads: int = 2) -> DataFrame:
+    """The register of all devices: first and last arrival and the types reported; returned as a table.
+
+    The first half of the topic's time comes in by ``loads`` loads that run at the same
+    time, each of some partitions of the topic; a further load adds the later records.
+    ``folder`` may hold the register of earlier runs.
+    """
+    folder = (folder or fresh_run_dir(spark, "device-register")).rstrip("/")
+    records = tables.sensor_messages(spark, data_dir)
+    halfway = records.agg(F.timestamp_micros(F.avg(F.unix_micros("kafka_ts")).cast("long"))).first()[0]
+    later = F.coalesce(F.col("kafka_ts") >= F.lit(halfway), F.lit(True))
+    share = F.pmod("kafka_partition", F.lit(loads))
+    with ThreadPoolExecutor(loads) as pool:
+        list(pool.map(lambda n: register.load_devices(records.where(~later & (share == n)), folder), range(loads)))
+    register.load_devices(records.where(later), folder)
+    register.merge_parts(spark, folder)
+    return write_table(register.read_register(spark, folder), None, "devices")
+
+
 # Reference statements (DuckDB) for the jobs above; see sensorium.plans.reference_sql.
 _EARLIEST, _LATEST = -((2**63 - 1) // 1000) + DAY_MS, (2**63 - 1) // 1000
 
@@ -75,3 +97,11 @@ SELECT kafka_partition, kafka_offset, kafka_ts,
        device_id, type_id, event_time, temperature, humidity
 FROM r WHERE delivery = 1
 """
+
+DEVICE_REGISTER_SQL = f"""
+WITH {R.DECODED_MESSAGES_CTE}
+SELECT device_id, min(kafka_ts) AS first_arrival, max(kafka_ts) AS last_arrival,
+       first(type_id ORDER BY kafka_ts, kafka_partition, kafka_offset) FILTER (type_id IS NOT NULL) AS type_id,
+       coalesce(list_sort(list(DISTINCT type_id) FILTER (type_id IS NOT NULL)), []) AS type_ids
+FROM readings WHERE device_id IS NOT NULL GROUP BY device_id
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorium.functions.timefns import MINUTE_MS, fits_timestamp
 from sensorium.operators import decode, lateness, windows
+from sensorium.operators.delays import DELAYS_MS, compare_delays
 from sensorium.operators.enrich import known_types, prepare_lookup
 from sensorium.plans import reference_sql as R
 from sensorium.session import fresh_run_dir, materialize
@@ -73,6 +74,11 @@ def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.message_outcomes(tables.sensor_messages(spark, data_dir), prepare_lookup(tables.device_types(spark, data_dir)))
 
 
+def watermark_delay_options(spark: SparkSession, data_dir: str, delays_ms: tuple[int, ...] = DELAYS_MS) -> DataFrame:
+    """For each watermark delay, the readings the minute summary would lose and how long its results would wait."""
+    return compare_delays(joined_readings(spark, data_dir), delays_ms)
+
+
 # Reference statements (DuckDB) for the jobs above; see sensorium.plans.reference_sql.
 CLASSIFIED_CTE = f"""
 {R.DECODED_MESSAGES_CTE},
@@ -155,3 +161,19 @@ outcomes AS (
 )
 SELECT CAST(kafka_ts AS DATE) AS arrival_day, outcome, count(*) AS n_records FROM outcomes GROUP BY ALL
 """
+
+WATERMARK_DELAY_OPTIONS_SQL = f"""
+WITH {CLASSIFIED_CTE},
+d AS (SELECT CAST(unnest({list(DELAYS_MS)}) AS BIGINT) AS delay_ms),
+c AS (SELECT delay_ms, ws + 60000 AS w_end, type_id, coalesce(ws + 60000 + delay_ms <= watermark_ms + 5000, false) AS late FROM wm, d),
+w AS (SELECT delay_ms, w_end, type_id, count(*) FILTER (late) AS n_late, count(*) FILTER (NOT late) AS n_kept FROM c GROUP BY ALL),
+m AS (SELECT greatest(watermark_ms + 5000, event_time) AS latest, min(kafka_ts) AS reached_at FROM wm GROUP BY 1),
+r AS (
+  SELECT delay_ms, epoch_ms(reached_at) - w_end AS wait
+  FROM (SELECT *, w_end + delay_ms AS due FROM w WHERE n_kept > 0) ASOF JOIN m ON due <= latest
+)
+SELECT delay_ms, CAST(coalesce(sum(n_late), 0) AS BIGINT) AS n_late, count(*) FILTER (n_late > 0) AS n_incomplete,
+       (SELECT count(*) FROM r WHERE r.delay_ms = d.delay_ms) AS n_results,
+       (SELECT median(wait) FROM r WHERE r.delay_ms = d.delay_ms) AS median_wait_ms
+FROM d LEFT JOIN w USING (delay_ms) GROUP BY delay_ms
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorium.operators import audit, coverage, delivery
+from sensorium.operators.enrich import known_types, prepare_lookup
+from sensorium.operators.faults import falsified_means
 from sensorium.plans import reference_sql as R
 from sensorium.plans.readings import decoded_readings
 from sensorium.sources import tables
@@ -45,6 +47,12 @@ def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.ingest_delay_quantiles(decoded_readings(spark, data_dir, extra=("kafka_ts",)))
 
 
+def falsified_minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published minute means that faulty temperatures falsify, with the devices and the corrected means."""
+    lookup = prepare_lookup(tables.device_types(spark, data_dir))
+    return falsified_means(known_types(decoded_readings(spark, data_dir), lookup))
+
+
 # Reference statements (DuckDB) for the jobs above; see sensorium.plans.reference_sql.
 _KINDS = f"""
 WITH {R.DECODED_MESSAGES_CTE},
@@ -121,3 +129,20 @@ SELECT type_id, day, count(*) AS n_readings, count(*) FILTER (WHERE delay_ms < 0
        count(*) FILTER (WHERE delay_ms > 5000) AS n_over_5s, max(delay_ms) AS max_delay_ms
 FROM dl GROUP BY type_id, day
 """
+
+FALSIFIED_MINUTE_MEANS_SQL = f"""
+WITH {R.DECODED_MESSAGES_CTE},
+r AS (
+  SELECT device_id, type_id, temperature, {R.floor_ms_sql('event_time', 60_000)} AS ws, {R.floor_ms_sql('event_time', 86_400_000)} AS day
+  FROM readings WHERE type_id IN (SELECT id FROM dim) AND event_time IS NOT NULL
+),
+u AS (SELECT day, type_id, {R.exact_median_sql('temperature')} AS usual FROM r GROUP BY ALL),
+m AS (SELECT r.*, abs(temperature - usual) AS distance FROM r JOIN u USING (day, type_id)),
+t AS (SELECT day, type_id, {R.exact_median_sql('distance')} AS typical FROM m GROUP BY ALL),
+f AS (SELECT m.*, coalesce(distance > 10 * typical, false) AS faulty FROM m JOIN t USING (day, type_id))
+SELECT {R.ts_sql('ws')} AS window_start, type_id, count(*) FILTER (faulty) AS n_faulty,
+       coalesce(list_sort(list(DISTINCT device_id) FILTER (faulty AND device_id IS NOT NULL)), []) AS device_ids,
+       {R.round2_sql('avg(temperature)')} AS avg_temperature,
+       {R.round2_sql('avg(temperature) FILTER (NOT faulty)')} AS corrected_avg_temperature
+FROM f GROUP BY ws, type_id HAVING n_faulty > 0
+"""

@@ -56,6 +56,9 @@ CASES = [
     (LT.message_accounting, LT.MESSAGE_ACCOUNTING_SQL, ["arrival_day", "outcome"], None),
     (DV.device_latest_status, DV.DEVICE_LATEST_STATUS_SQL, ["device_id"], None),
     (DV.sensor_drift_report, DV.SENSOR_DRIFT_REPORT_SQL, ["day", "type_id", "device_id"], {"temperature_drift": 1e-6, "humidity_drift": 1e-6}),
+    (DV.device_register, DV.DEVICE_REGISTER_SQL, ["device_id"], None),
+    (LT.watermark_delay_options, LT.WATERMARK_DELAY_OPTIONS_SQL, ["delay_ms"], None),
+    (QA.falsified_minute_means, QA.FALSIFIED_MINUTE_MEANS_SQL, ["window_start", "type_id"], {**ROUNDED, "corrected_avg_temperature": 0.01}),
     (DV.sensor_reading_archive, DV.SENSOR_READING_ARCHIVE_SQL, ["kafka_partition", "kafka_offset"], None),
 ]
 
