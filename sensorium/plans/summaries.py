@@ -7,6 +7,8 @@ start, key) with an exact median, then attach names to the aggregate.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from sensorium.operators import windows
 from sensorium.functions.timefns import ms_to_timestamp
 from sensorium.operators.enrich import known_types, prepare_lookup
 from sensorium.operators.enrich import lookup_join as enrich_lookup_join
+from sensorium.operators.forecast import temperature_forecast
 from sensorium.operators.window_functions import SUMMARY_ROW_SCHEMA, summary_row
 from sensorium.operators.median import exact_medians
 from sensorium.plans import reference_sql as R
@@ -111,6 +114,11 @@ def overall_type_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return med.select(F.col("type_id").cast("int"), "n_readings", "median_humidity", "median_temperature")
 
 
+def hourly_temperature_forecast(spark: SparkSession, data_dir: str, day: date = date(2026, 3, 5)) -> DataFrame:
+    """Each type's temperature for every hour of ``day``, forecast from all earlier readings, beside the actual one."""
+    return temperature_forecast(_daily_joined(spark, data_dir), day)
+
+
 # Reference statements (DuckDB) for the jobs above; see sensorium.plans.reference_sql.
 MINUTE_TYPE_SUMMARY_SQL = R.type_summary_sql(MINUTE_MS)
 MINUTE_TYPE_SUMMARY_ZONED_SQL = R.type_summary_sql(MINUTE_MS, label_offset_hours=3)
@@ -169,6 +177,22 @@ FROM readings r JOIN dim d ON r.type_id = d.id
 GROUP BY type_id
 """
 
+# The measured columns of the forecast of 2026-03-05; the forecast itself has no exact statement.
+FORECAST_DAY_TEMPERATURES_SQL = f"""
+WITH {R.DECODED_MESSAGES_CTE},
+j AS (
+  SELECT type_id, temperature, event_time, {R.floor_ms_sql('event_time', HOUR_MS)} AS hour_ms,
+         epoch_ms(TIMESTAMP '2026-03-05') AS start
+  FROM readings WHERE type_id IN (SELECT id FROM dim) AND event_time IS NOT NULL AND temperature IS NOT NULL
+),
+m AS (SELECT type_id, hour_ms, {R.exact_median_sql('temperature')} AS median FROM j GROUP BY ALL),
+t AS (SELECT DISTINCT type_id, start FROM j WHERE event_time < start)
+SELECT t.type_id, CAST(h.hour AS INTEGER) AS hour, a.median AS actual, b.median AS day_before
+FROM t CROSS JOIN range(24) h(hour)
+LEFT JOIN m a ON a.type_id = t.type_id AND a.hour_ms = start + h.hour * 3600000
+LEFT JOIN m b ON b.type_id = t.type_id AND b.hour_ms = start + (h.hour - 24) * 3600000
+"""
+
 
 def window_function_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user function applied to all rows of each (minute, type) window.
