@@ -2,9 +2,10 @@
 
 Documents are tokenised in ascending doc_id order and cut into blocks. Each block
 is compressed as a grammar (Re-Pair): frequent pairs of neighbouring ids become
-new symbols, round after round. A block stores its symbols, the pairs behind the
-new ones and how many ids each stands for, so any range of ids can be decoded
-without the rest. The files are a Parquet dataset with one row for each block.
+new symbols, until no pair is frequent or no symbol is free. A block stores its
+symbols, the pairs behind the new ones and how many ids each stands for, so any
+range of ids can be decoded without the rest. The files are a Parquet dataset
+with one row for each block.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from sensorium.session import fresh_run_dir
 
 END = 2  # the id that closes each document
 BLOCK_IDS = 2_000_000
-ROUNDS = 6
 # A pair must occur this often in a block to become a symbol, or its entry costs more than it saves.
 MIN_COUNT = 8
 CELL_BITS = 20  # pairs are looked up in a table of so many bits
@@ -133,52 +133,95 @@ def cell_of(pairs: np.ndarray) -> np.ndarray:
     return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def compress(ids: np.ndarray, first: int, limit: int = 1 << 16, rounds: int = ROUNDS) -> Grammar:
-    """Replace frequent pairs of neighbouring ids by new symbols, at most up to ``limit``.
+def groups_of(codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``codes`` and ``at`` sorted by code, with where each distinct code begins and how often it occurs."""
+    order = np.argsort(codes)
+    codes, at = codes[order], at[order]
+    begins = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]][: len(codes)])
+    return codes, at, begins, np.diff(np.r_[begins, len(codes)])
 
-    Every round counts all pairs and replaces the frequent ones together; where
-    they overlap, the left one wins. Pairs with the end id stay, so documents
-    begin and end with a symbol.
+
+def compress(ids: np.ndarray, first: int, limit: int = 1 << 16) -> Grammar:
+    """Replace frequent pairs of neighbouring ids by new symbols, until none is frequent or ``limit`` is reached.
+
+    The most frequent pairs come first: those met at least 2**k times are replaced
+    together, before k goes down; where they overlap, the left one wins. Symbols
+    are linked with their neighbours and the places of each frequent pair are kept,
+    so a replacement counts only the pairs next to it anew. Pairs with the end id
+    stay, so documents begin and end with a symbol.
     """
-    symbols, pairs, lengths = ids.astype(np.uint32), [], []
-    size = np.ones(max(limit, first), np.int64)
-    for turn in range(rounds):
-        room = limit - first - len(pairs)
-        if room <= 0 or len(symbols) < 2:
-            break
-        codes = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+    n = len(ids)
+    symbols = np.append(ids, END).astype(np.uint64)  # a last end id closes the chain
+    after, before = np.minimum(np.arange(1, n + 2), n), np.arange(-1, n)
+    alive, size, pairs = np.ones(n, bool), np.ones(max(limit, first), np.int64), []
+    waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}  # codes and places of pairs met at least 2**key times
+
+    def codes_at(at: np.ndarray) -> np.ndarray:
+        return symbols[at] << np.uint64(32) | symbols[after[at]]
+
+    def wait(codes: np.ndarray, at: np.ndarray, counts: np.ndarray) -> None:
+        powers = np.where(counts < MIN_COUNT, -1, np.log2(np.maximum(counts, 1)).astype(np.int64))
+        for k in np.flatnonzero(np.bincount(powers[powers >= 0])).tolist():
+            own = np.repeat(powers == k, counts)
+            waiting.setdefault(k, []).append((codes[own], at[own]))
+
+    def find(at: np.ndarray) -> None:
+        """Keep the frequent ones of the pairs that begin at these places."""
+        at = at[(symbols[at] != END) & (symbols[after[at]] != END)]
+        codes = codes_at(at)
         cells = cell_of(codes)
         # Only pairs in cells that are met often enough can be frequent themselves.
         likely = np.bincount(cells, minlength=1 << CELL_BITS)[cells] >= MIN_COUNT
-        likely &= (symbols[:-1] != END) & (symbols[1:] != END)
-        ordered = np.sort(codes[likely])
-        edges = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1], True]) if len(ordered) else np.zeros(1, np.int64)
-        counts, distinct = np.diff(edges), ordered[edges[:-1]]
-        often = np.flatnonzero(counts >= MIN_COUNT)
-        # Later rounds, which see the pairs of new symbols, get their part of the room.
-        often = often[np.argsort(-counts[often], kind="stable")][: -(-room // (rounds - turn))]
-        if not len(often):
-            break
-        chosen = distinct[often]
-        chosen = chosen[np.unique(cell_of(chosen), return_index=True)[1]]  # one pair a cell; the others wait for the next round
-        table = np.zeros(1 << CELL_BITS, np.int32)
-        table[cell_of(chosen)] = np.arange(len(chosen))
-        place = table[cells]
-        hit = chosen[place] == codes
-        at = np.flatnonzero(hit)
-        run_start = np.r_[True, np.diff(at) != 1]
-        begin = at[run_start][np.cumsum(run_start) - 1]
-        at = at[(at - begin) % 2 == 0]  # of overlapping pairs every other one
-        new = first + len(pairs)
-        halves = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.int64)
+        codes, at, _, counts = groups_of(codes[likely], at[likely])
+        wait(codes, at, counts)
+
+    find(np.arange(n))
+    together = limit
+    while waiting and (room := min(limit - first - len(pairs), together)) > 0:
+        power = max(waiting)
+        codes, at = map(np.concatenate, zip(*waiting.pop(power), strict=True))
+        still = codes_at(at) == codes
+        codes, at, begins, counts = groups_of(codes[still], at[still])
+        strong = counts >= max(MIN_COUNT, 1 << power)
+        strong[np.flatnonzero(strong)[np.argsort(-counts[strong], kind="stable")][room:]] = False
+        rare = np.repeat(~strong, counts)
+        wait(codes[rare], at[rare], counts[~strong])
+        chosen, own = codes[begins[strong]], np.repeat(strong, counts)
+        at, rule = at[own], np.repeat(np.arange(len(chosen)), counts[strong])
+
+        order = np.argsort(at)
+        at, rule = at[order], rule[order]
+        if not len(at):
+            continue
+        run_start = np.r_[True, after[at[:-1]] != at[1:]]
+        begin = np.flatnonzero(run_start)[np.cumsum(run_start) - 1]
+        left = (np.arange(len(at)) - begin) % 2 == 0  # of overlapping pairs every other one
+        worth = np.bincount(rule[left], minlength=len(chosen)) >= MIN_COUNT
+        together = limit
+        if not worth.any():
+            if len(chosen) > 1:  # they stand in each other's way: the most frequent one is tried alone
+                together = 1
+                codes, at, _, counts = groups_of(chosen[rule], at)
+                wait(codes, at, counts)
+            continue
+        done = left & worth[rule]
+        codes, places, _, counts = groups_of(chosen[rule[~done]], at[~done])
+        oldest = first + len(pairs)
+        number = oldest + np.cumsum(worth) - 1
+        at, new = at[done], number[rule[done]]
+        halves = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.int64)[worth]
+        size[number[worth]] = size[halves[:, 0]] + size[halves[:, 1]]
         pairs.extend(halves.tolist())
-        size[new : new + len(chosen)] = size[halves[:, 0]] + size[halves[:, 1]]
-        symbols[at] = (new + place[at]).astype(np.uint32)
-        keep = np.ones(len(symbols), bool)
-        keep[at + 1] = False
-        symbols = symbols[keep]
+
+        gone = after[at]
+        symbols[at], symbols[gone], alive[gone] = new, END, False
+        after[at] = after[gone]
+        before[after[at]] = at
+        wait(codes, places, counts)  # pairs that lost a place to one that was not worth a symbol
+        beside = before[at]
+        find(np.concatenate([at, beside[symbols[beside] < oldest]]))
     rules = np.array(pairs, np.uint32).reshape(-1, 2)
-    return Grammar(first, symbols, rules, size[first : first + len(rules)].astype(np.uint32))
+    return Grammar(first, symbols[:n][alive].astype(np.uint32), rules, size[first : first + len(rules)].astype(np.uint32))
 
 
 FILE_SCHEMA = "first_doc long, n_ids long, first_symbol int, doc_ids binary, doc_sizes binary, symbols binary, pairs binary, lengths binary"

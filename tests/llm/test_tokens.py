@@ -53,6 +53,20 @@ def test_any_range_of_a_grammar_decodes():
             assert (grammar.decode(start, stop) == ids[start:stop]).all()
 
 
+def test_no_frequent_pair_is_left():
+    for seed in range(60):
+        chance = np.random.default_rng(seed)
+        ids = chance.integers(1, chance.integers(3, 30), chance.integers(0, 3000)).astype(np.uint32)
+        grammar = tokenfiles.compress(ids, 100)
+        assert (grammar.decode() == ids).all()
+        last, met = {}, {}
+        symbols = grammar.symbols.tolist()
+        for i, pair in enumerate(zip(symbols, symbols[1:])):
+            if tokenfiles.END not in pair and last.get(pair, -2) < i - 1:  # overlapping pairs count once
+                last[pair], met[pair] = i, met.get(pair, 0) + 1
+        assert max(met.values(), default=0) < tokenfiles.MIN_COUNT
+
+
 def test_token_files_round_trip(odd_docs):
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
