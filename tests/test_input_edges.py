@@ -5,7 +5,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sensorium import session
 from sensorium.operators import decode, dimension, enrich, windows
+from sensorium.sources import tables
 
 GOOD = '{"device_id":1,"type_id":2,"event_time":60000,"temperature":20.5,"humidity":40}'
 # Made-up messages, each with whether it is one JSON object.
@@ -73,3 +75,11 @@ def test_a_damaged_dimension_is_not_taken_for_an_absent_one(spark, tmp_path):
         dimension.read_or_create_dimension(spark, str(damaged))
     created = dimension.read_or_create_dimension(spark, str(tmp_path / "new.parquet"))
     assert created.count() == 0
+
+
+def test_a_large_topic_is_decoded_in_more_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(5_000).selectExpr("0 AS kafka_partition", "id AS kafka_offset", "'{}' AS value")
+    rows.coalesce(1).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    assert tables.sensor_messages(spark, str(tmp_path)).rdd.getNumPartitions() == 50
+    assert session.partitions_to_spread(tables.read_table(spark, str(tmp_path), "sensor_messages")) == 50
