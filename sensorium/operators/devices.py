@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorium.functions.timefns import HOUR_MS, fits_timestamp, floor_ms, utc_date_of_ms
 from sensorium.operators.enrich import prepare_lookup
-from sensorium.operators.median import exact_medians
+from sensorium.operators.median import medians_of_small_groups, middle
 from sensorium.session import materialize
 
 
@@ -54,9 +54,10 @@ def daily_drift(readings: DataFrame) -> DataFrame:
     """
     keyed = readings.where(
         F.col("device_id").isNotNull() & F.col("type_id").isNotNull() & fits_timestamp("event_time")
-    ).withColumn("hour", floor_ms("event_time", HOUR_MS))
-    levels = materialize(exact_medians(keyed, ["hour", "type_id", "device_id"], ["temperature", "humidity"]), "device-levels")
-    of_type = exact_medians(levels, ["hour", "type_id"], ["median_temperature", "median_humidity"]).drop("n_readings")
+    ).select(floor_ms("event_time", HOUR_MS).alias("hour"), "type_id", "device_id", "temperature", "humidity")
+    keyed = materialize(keyed, "device-readings")
+    levels = materialize(medians_of_small_groups(keyed, ["hour", "type_id", "device_id"], ["temperature", "humidity"]), "device-levels")
+    of_type = medians_of_small_groups(levels, ["hour", "type_id"], ["median_temperature", "median_humidity"]).drop("n_readings")
     deviations = levels.join(of_type, ["hour", "type_id"]).select(
         utc_date_of_ms("hour").alias("day"),
         "type_id",
@@ -66,8 +67,12 @@ def daily_drift(readings: DataFrame) -> DataFrame:
         (F.col("median_humidity") - F.col("median_median_humidity")).alias("humidity"),
     )
     # A day has at most 24 deviations of a device.
-    return deviations.groupBy("day", "type_id", "device_id").agg(
-        F.sum("n_readings").alias("n_readings"),
-        F.round(F.median("temperature"), 6).alias("temperature_drift"),
-        F.round(F.median("humidity"), 6).alias("humidity_drift"),
+    keys = ["day", "type_id", "device_id"]
+    lists = [F.sort_array(F.collect_list(c)).alias(c) for c in ("temperature", "humidity")]
+    of_day = deviations.repartition(*keys).groupBy(*keys).agg(F.sum("n_readings").alias("n_readings"), *lists)
+    return of_day.select(
+        *keys,
+        "n_readings",
+        F.round(middle(F.col("temperature")), 6).alias("temperature_drift"),
+        F.round(middle(F.col("humidity")), 6).alias("humidity_drift"),
     )

@@ -202,6 +202,31 @@ def exact_medians(
     )
 
 
+def middle(ascending: Column) -> Column:
+    """The median of an ascending list without NULLs: its middle value or the mean of the middle two; NULL if empty."""
+    n = F.size(ascending)
+    lower, upper = F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")
+    return (F.get(ascending, lower) + F.get(ascending, upper)) / 2
+
+
+def medians_of_small_groups(stored: DataFrame, keys: list[str], cols: list[str], max_rows: int = MAX_DISTINCT_PER_GROUP) -> DataFrame:
+    """As :func:`exact_medians`, but faster where most of very many groups are small.
+
+    Counting values first saves nothing when a group holds few of them. Each group's
+    rows are brought together instead; only groups of over ``max_rows`` rows take
+    the way of :func:`exact_medians`. ``stored`` is a stored table, as it is read twice.
+    """
+    small, big = _split(stored, keys, large_groups(stored, keys, max_rows))
+    parts = []
+    if small is not None:
+        lists = [F.sort_array(F.collect_list(F.col(c).cast("double"))).alias(f"_{c}") for c in cols]
+        grouped = small.select(*keys, *cols).repartition(*keys).groupBy(*keys).agg(F.count("*").alias("n_readings"), *lists)
+        parts.append(grouped.select(*keys, "n_readings", *[middle(F.col(f"_{c}")).alias(f"median_{c}") for c in cols]))
+    if big is not None:
+        parts.append(exact_medians(big, keys, cols))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def mean_and_median(
     df: DataFrame,
     keys: list[str],

@@ -80,3 +80,17 @@ def test_exact_medians_routes(spark, strategy, max_distinct):
         assert r["n_readings"] == n
         assert close(r["median_humidity"], med_h)
         assert close(r["median_temperature"], med_t)
+
+
+@pytest.mark.parametrize("max_rows", [1_000_000, 5, 0])
+def test_small_groups_have_the_same_medians(spark, max_rows):
+    rows = rows_in()
+    df = spark.createDataFrame(rows, "k int, temperature double, humidity double")
+    got = M.medians_of_small_groups(df, ["k"], ["humidity", "temperature"], max_rows).collect()
+    want = expected(rows)
+    assert len(got) == len(want)
+    for r in got:
+        n, _, _, _, med_h, med_t = want[r["k"]]
+        assert r["n_readings"] == n
+        assert close(r["median_humidity"], med_h)
+        assert close(r["median_temperature"], med_t)
