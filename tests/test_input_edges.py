@@ -77,6 +77,17 @@ def test_a_damaged_dimension_is_not_taken_for_an_absent_one(spark, tmp_path):
     assert created.count() == 0
 
 
+def test_plain_numbers_and_texts_follow_the_same_rules(spark):
+    # Made-up measures and ids, each with the value it stands for.
+    measures = [("20.5", 20.5), ("7", 7.0), ('"7"', 7.0), ("1e2", 100.0), ("0", 0.0), ("-0.0", 0.0), ("1e999", None), ("true", None), ("null", None), ("{}", None), ('"NaN"', None)]
+    ids = [("5", 5), ('"5"', 5), ("-5", -5), ("5.0", None), ("5e0", None), ("3000000000", None), ("[5]", None), ("null", None)]
+    values = [GOOD.replace("20.5", text) for text, _ in measures] + [GOOD.replace(":1,", f":{text},") for text, _ in ids]
+    records = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "kafka_partition int, kafka_offset long, value string")
+    rows = sorted(decode.readings(records).collect(), key=lambda r: r.kafka_offset)
+    wanted = [(1, 2, 60_000, v, 40.0) for _, v in measures] + [(v, 2, 60_000, 20.5, 40.0) for _, v in ids]
+    assert [tuple(r)[2:] for r in rows] == wanted
+
+
 def test_a_large_topic_is_decoded_in_more_tasks(spark, tmp_path, monkeypatch):
     rows = spark.range(5_000).selectExpr("0 AS kafka_partition", "id AS kafka_offset", "'{}' AS value")
     rows.coalesce(1).write.parquet(str(tmp_path / "sensor_messages.parquet"))
