@@ -10,8 +10,11 @@ with one row for each block.
 
 from __future__ import annotations
 
+import functools
+import json
 import os
 import re
+import sys
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -30,52 +33,100 @@ END = 2  # the id that closes each document
 BLOCK_IDS = 2_000_000
 # A pair must occur this often in a block to become a symbol, or its entry costs more than it saves.
 MIN_COUNT = 8
-CELL_BITS = 20  # pairs are looked up in a table of so many bits
 REMEMBERED = 2_000_000
 
 
+SPACE, WORD, OTHER, CONTROL = range(4)
+
+
+@functools.cache
+def character_kinds() -> np.ndarray:
+    """The kind of every character: white space, letter or digit, other, or one that a tokenizer treats on its own terms."""
+    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    for pattern, kind in ((r"\s+", SPACE), (r"[^\W_]+", WORD), ("[\x00-\x08\x0e-\x1f\x7f-\x9f\u0130]+", CONTROL)):
+        for found in re.finditer(pattern, characters):
+            kinds[found.start() : found.end()] = kind
+    return kinds
+
+
 class WordTokenizer:
     """Encodes texts with a ``tokenizers`` file, each distinct part of a text once.
 
     Parts are cut where the tokenizer's own pattern always cuts: between letters
-    or digits and other characters, but not after an apostrophe.
+    or digits and other characters, but not after an apostrophe. White space is
+    a part without ids. Texts with special tokens, control characters or a letter
+    whose small form is two characters are left to the library.
     """
 
-    OTHER = r"(?:[^\w\s]|_)"
-    PARTS = re.compile(rf"[^\W_]+|{OTHER}*'{OTHER}*[^\W_]*|{OTHER}+")
-    # Special tokens, control characters and a letter whose small form is two
-    # characters: the library treats these on its own terms.
-    WHOLE = re.compile(r"<\||[\x00-\x08\x0e-\x1f\x7f-\x9f\u0130]")
-
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.library.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+        self.closes[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, parts: list[str]) -> None:
+        """Encode parts met for the first time; plain words go to the library as one text, cut where a word ends."""
+        words = [p for p in parts if p.isalpha() and "\u0130" not in p]
+        ids = np.frombuffer(self._encode([" ".join(words)])[0], "<u4")
+        ends = (np.flatnonzero(self.closes[ids]) + 1) * 4
+        if len(ends) == len(words):
+            data, at = ids.tobytes(), 0
+            for word, end in zip(words, ends.tolist(), strict=True):
+                self.known[word] = data[at:end]
+                at = end
+        rest = [p for p in parts if p not in self.known]
+        self.known.update(zip(rest, self._encode(rest), strict=True))
+
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each whole text; none for NULL."""
-        parts: list[list[str] | None] = []
-        new: dict[str, None] = {}
+        texts = [text or "" for text in texts]
+        joined = "\n".join([*texts, ""]).encode().lower()
+        points = np.frombuffer(joined.decode().encode("utf-32-le"), "<u4")
+        kinds = character_kinds().take(points)
+        ends = np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)
+
+        # Runs of one kind; one of other characters with an apostrophe takes the letters after it.
+        begins = np.flatnonzero(np.r_[True, kinds[1:] != kinds[:-1]][: len(kinds)])
+        kind = kinds[begins]
+        quoted = np.zeros(len(begins) + 1, bool)
+        quoted[np.searchsorted(begins, np.flatnonzero(points == ord("'")), "right")] = True
+        begins = begins[~(quoted[:-1] & (kind == WORD))]
+        offsets = begins
+        if len(joined) > len(points):
+            width = 1 + (points >= 0x80).astype(np.uint8) + (points >= 0x800) + (points >= 0x10000)
+            offsets = np.cumsum(width, dtype=np.int64)[begins] - width[begins]
+        offsets = np.append(offsets, len(joined)).astype(np.int32 if len(joined) < 1 << 31 else np.int64)
+        kind_of_text = pa.string() if offsets.dtype == np.int32 else pa.large_string()
+        parts = pa.Array.from_buffers(kind_of_text, len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(joined)]).dictionary_encode()
+
+        distinct = parts.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        for text in texts:
-            text = text or ""
-            if self.WHOLE.search(text) or not unicodedata.is_normalized("NFC", text):
-                parts.append(None)
-                continue
-            found = self.PARTS.findall(text.encode().lower().decode())
-            parts.append(found)
-            new.update(dict.fromkeys(found))
-        missing = [p for p in new if p not in self.known]
-        self.known.update(zip(missing, self._encode(missing), strict=True))
-        known = self.known
-        return [
-            np.frombuffer(self._encode([text or ""])[0] if own is None else b"".join([known[p] for p in own]), "<u4")
-            for text, own in zip(texts, parts, strict=True)
-        ]
+        found = list(map(self.known.get, distinct))
+        if None in found:
+            self._learn([p for p, ids in zip(distinct, found, strict=True) if ids is None])
+            found = list(map(self.known.get, distinct))
+        own = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        codes = parts.indices.to_numpy()
+        n = sizes[codes]
+        stops = np.cumsum(n)
+        ids = own[np.repeat((np.cumsum(sizes) - sizes)[codes] - stops + n, n) + np.arange(n.sum())]
+        # The line break after each text is white space, so no part with ids reaches over it.
+        cuts = np.append(0, stops)[np.searchsorted(begins, ends)].tolist()
+        encoded = [ids[start:stop] for start, stop in zip([0, *cuts], cuts)]
+
+        controls = np.searchsorted(ends, np.flatnonzero(kinds == CONTROL), "right")
+        for i in {*controls.tolist(), *(i for i, text in enumerate(texts) if "<|" in text or not unicodedata.is_normalized("NFC", text))}:
+            encoded[i] = np.frombuffer(self._encode([texts[i]])[0], "<u4")
+        return encoded
 
 
 @dataclass
@@ -128,56 +179,58 @@ class Grammar:
         return ids[start - skipped : stop - skipped]
 
 
-def cell_of(pairs: np.ndarray) -> np.ndarray:
-    """The table cell of each pair of symbols."""
-    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-
-
-def groups_of(codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``codes`` and ``at`` sorted by code, with where each distinct code begins and how often it occurs."""
-    order = np.argsort(codes)
-    codes, at = codes[order], at[order]
-    begins = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]][: len(codes)])
-    return codes, at, begins, np.diff(np.r_[begins, len(codes)])
-
-
 def compress(ids: np.ndarray, first: int, limit: int = 1 << 16) -> Grammar:
     """Replace frequent pairs of neighbouring ids by new symbols, until none is frequent or ``limit`` is reached.
 
     The most frequent pairs come first: those met at least 2**k times are replaced
-    together, before k goes down; where they overlap, the left one wins. Symbols
-    are linked with their neighbours and the places of each frequent pair are kept,
-    so a replacement counts only the pairs next to it anew. Pairs with the end id
-    stay, so documents begin and end with a symbol.
+    together, before k goes down. Where two of them overlap, the more frequent one
+    wins, and the left one of two equal pairs. Symbols are linked with their
+    neighbours and the places of each frequent pair are kept, so a replacement
+    counts only the pairs next to it anew. Pairs with the end id stay, so documents
+    begin and end with a symbol.
     """
     n = len(ids)
     symbols = np.append(ids, END).astype(np.uint64)  # a last end id closes the chain
     after, before = np.minimum(np.arange(1, n + 2), n), np.arange(-1, n)
     alive, size, pairs = np.ones(n, bool), np.ones(max(limit, first), np.int64), []
     waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}  # codes and places of pairs met at least 2**key times
+    half = np.uint64(max(limit, first).bit_length())
+    place = np.uint64(n.bit_length())
+    packed = 2 * half + place <= 64
 
     def codes_at(at: np.ndarray) -> np.ndarray:
-        return symbols[at] << np.uint64(32) | symbols[after[at]]
+        return symbols[at] << half | symbols[after[at]]
+
+    def groups_of(codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """``codes`` and ``at`` sorted by code, with where each distinct code begins and how often it occurs."""
+        if packed:  # sorting plain numbers is several times as fast as sorting their order
+            both = np.sort(codes << place | at.astype(np.uint64))
+            codes, at = both >> place, (both & np.uint64((1 << int(place)) - 1)).astype(np.int64)
+        else:
+            order = np.lexsort((at, codes))
+            codes, at = codes[order], at[order]
+        begins = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]][: len(codes)])
+        return codes, at, begins, np.diff(np.r_[begins, len(codes)])
 
     def wait(codes: np.ndarray, at: np.ndarray, counts: np.ndarray) -> None:
-        powers = np.where(counts < MIN_COUNT, -1, np.log2(np.maximum(counts, 1)).astype(np.int64))
-        for k in np.flatnonzero(np.bincount(powers[powers >= 0])).tolist():
+        common = counts >= MIN_COUNT
+        own, counts = np.repeat(common, counts), counts[common]
+        codes, at, powers = codes[own], at[own], np.log2(counts).astype(np.int64)
+        for k in np.flatnonzero(np.bincount(powers)).tolist():
             own = np.repeat(powers == k, counts)
             waiting.setdefault(k, []).append((codes[own], at[own]))
 
+    def count(left: np.ndarray, right: np.ndarray, at: np.ndarray) -> None:
+        inside = (left != END) & (right != END)
+        codes, at, _, counts = groups_of(left[inside] << half | right[inside], at[inside])
+        wait(codes, at, counts)
+
     def find(at: np.ndarray) -> None:
         """Keep the frequent ones of the pairs that begin at these places."""
-        at = at[(symbols[at] != END) & (symbols[after[at]] != END)]
-        codes = codes_at(at)
-        cells = cell_of(codes)
-        # Only pairs in cells that are met often enough can be frequent themselves.
-        likely = np.bincount(cells, minlength=1 << CELL_BITS)[cells] >= MIN_COUNT
-        codes, at, _, counts = groups_of(codes[likely], at[likely])
-        wait(codes, at, counts)
+        count(symbols[at], symbols[after[at]], at)
 
-    find(np.arange(n))
-    together = limit
-    while waiting and (room := min(limit - first - len(pairs), together)) > 0:
+    count(symbols[:-1], symbols[1:], np.arange(n))
+    while waiting and (room := limit - first - len(pairs)) > 0:
         power = max(waiting)
         codes, at = map(np.concatenate, zip(*waiting.pop(power), strict=True))
         still = codes_at(at) == codes
@@ -187,29 +240,35 @@ def compress(ids: np.ndarray, first: int, limit: int = 1 << 16) -> Grammar:
         rare = np.repeat(~strong, counts)
         wait(codes[rare], at[rare], counts[~strong])
         chosen, own = codes[begins[strong]], np.repeat(strong, counts)
-        at, rule = at[own], np.repeat(np.arange(len(chosen)), counts[strong])
-
-        order = np.argsort(at)
-        at, rule = at[order], rule[order]
-        if not len(at):
+        if not len(chosen):
             continue
-        run_start = np.r_[True, after[at[:-1]] != at[1:]]
+        # Rules are numbered by falling count.
+        ranked = np.argsort(-counts[strong], kind="stable")
+        rank = np.empty(len(ranked), np.int64)
+        rank[ranked] = np.arange(len(ranked))
+        chosen = chosen[ranked]
+        at, rule = at[own], np.repeat(rank, counts[strong])
+
+        both = np.sort(at << int(half) | rule)
+        at, rule = both >> int(half), both & ((1 << int(half)) - 1)
+        overlap = after[at[:-1]] == at[1:]  # with the next one
+        run_start = np.r_[True, ~overlap | (rule[:-1] != rule[1:])]
         begin = np.flatnonzero(run_start)[np.cumsum(run_start) - 1]
-        left = (np.arange(len(at)) - begin) % 2 == 0  # of overlapping pairs every other one
+        left = (np.arange(len(at)) - begin) % 2 == 0  # of equal pairs that overlap every other one
+        frequent = np.bincount(rule[left], minlength=len(chosen)) >= MIN_COUNT
+        left[1:] &= ~(overlap & (rule[:-1] < rule[1:]))
+        left[:-1] &= ~(overlap & (rule[1:] < rule[:-1]))
         worth = np.bincount(rule[left], minlength=len(chosen)) >= MIN_COUNT
-        together = limit
+        done = left & worth[rule]
+        again = ~done & frequent[rule]
+        codes, places, _, counts = groups_of(chosen[rule[again]], at[again])
+        wait(codes, places, counts)  # pairs that lost places to others
         if not worth.any():
-            if len(chosen) > 1:  # they stand in each other's way: the most frequent one is tried alone
-                together = 1
-                codes, at, _, counts = groups_of(chosen[rule], at)
-                wait(codes, at, counts)
             continue
-        done = left & worth[rule]
-        codes, places, _, counts = groups_of(chosen[rule[~done]], at[~done])
         oldest = first + len(pairs)
         number = oldest + np.cumsum(worth) - 1
         at, new = at[done], number[rule[done]]
-        halves = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.int64)[worth]
+        halves = np.stack([chosen >> half, chosen & np.uint64((1 << int(half)) - 1)], 1).astype(np.int64)[worth]
         size[number[worth]] = size[halves[:, 0]] + size[halves[:, 1]]
         pairs.extend(halves.tolist())
 
@@ -217,7 +276,6 @@ def compress(ids: np.ndarray, first: int, limit: int = 1 << 16) -> Grammar:
         symbols[at], symbols[gone], alive[gone] = new, END, False
         after[at] = after[gone]
         before[after[at]] = at
-        wait(codes, places, counts)  # pairs that lost a place to one that was not worth a symbol
         beside = before[at]
         find(np.concatenate([at, beside[symbols[beside] < oldest]]))
     rules = np.array(pairs, np.uint32).reshape(-1, 2)
@@ -257,14 +315,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, block_ids: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, held, n = _tokenizer(tokenizer), [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                for doc_id, ids in zip(some.column(0).to_pylist(), own.encode_batch(some.column(1).to_pylist()), strict=True):
-                    held.append((doc_id, np.append(ids, np.uint32(END))))
-                    n += len(ids) + 1
-                    if n >= block_ids:
-                        yield block(held)
-                        held, n = [], 0
+            for doc_id, ids in zip(batch.column(0).to_pylist(), own.encode_batch(batch.column(1).to_pylist()), strict=True):
+                held.append((doc_id, np.append(ids, np.uint32(END))))
+                n += len(ids) + 1
+                if n >= block_ids:
+                    yield block(held)
+                    held, n = [], 0
         if held:
             yield block(held)
 

@@ -67,6 +67,25 @@ def test_no_frequent_pair_is_left():
         assert max(met.values(), default=0) < tokenfiles.MIN_COUNT
 
 
+def test_of_overlapping_pairs_the_more_frequent_becomes_a_symbol():
+    parts = [[100 + k, 10, 11, 12] for k in range(8)] + [[200 + k, 11, 12] for k in range(7)]
+    ids = np.array(sum(parts, []), np.uint32)
+    grammar = tokenfiles.compress(ids, 1000)
+    assert grammar.pairs[0].tolist() == [11, 12]
+    assert (grammar.decode() == ids).all()
+
+
+def test_new_words_reach_the_library_together():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        own = tokenfiles.WordTokenizer(file.read())
+    asked, encode = [], own._encode
+    own._encode = lambda texts: asked.extend(texts) or encode(texts)
+    text = " ".join(a + b + c for a in "bcdfé" for b in "aeiou" for c in "klmnß")
+    (ids,) = own.encode_batch([text])
+    assert ids.tolist() == own.library.encode(text, add_special_tokens=False).ids
+    assert len(asked) < 5
+
+
 def test_token_files_round_trip(odd_docs):
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
